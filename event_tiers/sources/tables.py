@@ -216,37 +216,35 @@ def compact(
     target_file_bytes: int = 128 * 1024 * 1024,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Rewrite a partitioned table into files near ``target_file_bytes``.
+    """Rewrite a table partitioned by ``partition_col`` into files near ``target_file_bytes``.
 
-    Each partition's on-disk size decides how many files it gets; rows are
-    spread over that many files of their own partition only.  Rows are not
-    changed, added or removed.
+    The number of files of a partition follows from its row count and the
+    table's bytes per row; its rows are spread over that many files of their
+    own partition, so a partition holding a third of the table is written by
+    many tasks.  Rows are not changed, added or removed.  The compacted
+    version is written to ``target_path``; the source is only read.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    sizes: dict[str, int] = {}
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        if p.getName().startswith(("_", ".")):
-            continue
-        parent = p.getParent().getName()
-        sizes[parent] = sizes.get(parent, 0) + st.getLen()
-    files = {
-        k.split("=", 1)[1]: max(1, -(-v // target_file_bytes)) for k, v in sizes.items() if "=" in k
-    }
     rows = read_table(spark, source_path, schema, fmt)
-    plan = spark.createDataFrame(
-        [(k, int(v)) for k, v in files.items()], f"_part string, _files int"
+    total_bytes = _stored_bytes(spark, source_path)
+    per_part = rows.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
+    total_rows = per_part.agg(F.sum("_n")).first()[0] or 0
+    bytes_per_row = total_bytes / total_rows if total_rows else 0.0
+    plan = per_part.select(
+        partition_col,
+        F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(bytes_per_row) / F.lit(target_file_bytes)))
+        .cast("int")
+        .alias("_files"),
     )
-    salted = rows.join(
-        F.broadcast(plan), F.col(partition_col).cast("string") == F.col("_part"), "left"
-    ).withColumn(
-        "_slot",
-        F.pmod(F.xxhash64(*[c for c in rows.columns]), F.coalesce(F.col("_files"), F.lit(1))),
+    salted = rows.join(F.broadcast(plan), on=partition_col, how="left").withColumn(
+        "_slot", F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     )
-    out = salted.repartition(F.col(partition_col), F.col("_slot")).drop("_part", "_files", "_slot")
-    out.write.format(fmt).mode("errorifexists").partitionBy(partition_col).save(target_path)
-    return read_table(spark, target_path, _ordered_like(schema, (partition_col,)), fmt)
+    out = salted.repartition(F.col(partition_col), F.col("_slot")).drop("_files", "_slot")
+    out.select(*rows.columns).write.format(fmt).mode("errorifexists").partitionBy(partition_col).save(target_path)
+    return read_table(spark, target_path, _ordered_like(schema, (partition_col,)), fmt).select(*rows.columns)
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
