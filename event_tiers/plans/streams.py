@@ -102,7 +102,9 @@ def single_hop_ingest(spark: SparkSession, tables_dir: str, schema=None) -> Data
         columns=tuple(SILVER_COLUMNS),
     )
     run_available_now(writer)
-    return _empty_or_read(spark, f"{run}/events", SILVER)
+    if not table_exists(spark, f"{run}/events"):
+        return spark.createDataFrame([], SILVER)
+    return spark.read.parquet(f"{run}/events").select(*SILVER_COLUMNS)
 
 
 def stream_bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

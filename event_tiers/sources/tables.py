@@ -150,9 +150,11 @@ def target_keys(
     for col in partition_by:
         if col not in keys:
             continue
-        values = _collect_small(batch.select(col).distinct(), MAX_PRUNE_VALUES)
+        # Compared as text: partition values of any type (and dates past year 9999) survive the trip.
+        values = _collect_small(batch.select(F.col(col).cast("string")).distinct(), MAX_PRUNE_VALUES)
         if values is not None:
-            stored = stored.where(F.col(col).isin(values) if values else F.lit(False))
+            as_text = F.col(col).cast("string")
+            stored = stored.where(as_text.isin(values) if values else F.lit(False))
     return stored
 
 

@@ -8,15 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available_now(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
+class StreamFailed(RuntimeError):
+    """A streaming query stopped with an error; the message carries Spark's."""
+
+
+def start_with_settings(writer: DataStreamWriter, spark, settings: dict[str, str] | None):
+    """Start a stream whose session has ``settings``; the caller's session is left as it was.
+
+    A streaming query runs on a copy of the session taken when it starts, so
+    settings applied just for the start stay with that query.
+    """
+    if not settings:
+        return writer.start()
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Many micro-batches of a few rows each spend their time compiling generated code.
+SMALL_BATCH_SETTINGS = {"spark.sql.codegen.wholeStage": "false"}
+
+
+def run_available_now(
+    writer: DataStreamWriter,
+    timeout_s: float | None = None,
+    spark=None,
+    settings: dict[str, str] | None = None,
+) -> StreamingQuery:
     """Run a stream over everything available at start, then stop; raise on failure."""
-    query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    writer = writer.trigger(availableNow=True)
+    query = start_with_settings(writer, spark, settings) if spark is not None else writer.start()
+    try:
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    except Exception as failed:
+        raise StreamFailed(str(failed)) from failed
     if timeout_s and not finished:
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+        raise StreamFailed(str(query.exception()))
     return query
 
 
