@@ -128,6 +128,7 @@ BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
     "hourly_event_counts": HOURLY_EVENT_COUNTS_SQL,
     "gold_window_counts": GOLD_WINDOW_COUNTS_SQL,
+    "batch_gold_counts": GOLD_WINDOW_COUNTS_SQL,
     "closed_window_counts": CLOSED_WINDOW_COUNTS_SQL,
     "zero_filled_window_counts": ZERO_FILLED_WINDOW_COUNTS_SQL,
     "business_rule_violations": BUSINESS_RULE_VIOLATIONS_SQL,
