@@ -32,9 +32,15 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_payload(value: str | Column, schema: T.StructType = PAYLOAD) -> Column:
-    """Type a binary payload against ``schema``; a null struct when it is malformed."""
+    """Type a binary payload against ``schema``; null fields when it is malformed.
+
+    ``from_json`` already yields null fields for anything but one JSON object
+    (JSON null, arrays, truncated or plain text), so only invalid UTF-8 needs
+    masking here; the separate object check of :func:`is_json_object` is left
+    to the validation reports that need to tell those cases apart.
+    """
     text = as_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.from_json(text, schema))
 
 
 def raw_fields(value: str | Column, names) -> Column:

@@ -111,13 +111,14 @@ def append(
 
     With ``schema`` the batch is checked first.  Partitioned writes are first
     rebalanced on the partition columns, so each partition gets few files
-    instead of one per task.
+    instead of one per task; adaptive execution splits a partition value that
+    holds a large share of the rows over several tasks.
     """
     if schema is not None:
         check_schema(batch, schema)
     out = batch
     if partition_by and rebalance:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -181,7 +182,7 @@ def insert_only_merge(
         append(batch, path, partition_by, None, fmt)
         return batch
     stored = target_keys(spark, batch, path, keys, schema, partition_by, fmt)
-    new_rows = batch.join(stored.distinct(), on=list(keys), how="left_anti")
+    new_rows = batch.join(stored, on=list(keys), how="left_anti")
     append(new_rows, path, partition_by, None, fmt)
     return new_rows
 
