@@ -33,8 +33,13 @@ def start_with_settings(writer: DataStreamWriter, spark, settings: dict[str, str
                 spark.conf.set(k, v)
 
 
-# Many micro-batches of a few rows each spend their time compiling generated code.
-SMALL_BATCH_SETTINGS = {"spark.sql.codegen.wholeStage": "false"}
+# For a stream of many micro-batches of a few rows each: such batches spend their
+# time compiling generated code, re-planning and scheduling empty shuffle tasks.
+SMALL_BATCH_SETTINGS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "1",
+}
 
 
 def run_available_now(
