@@ -41,6 +41,14 @@ def sf_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")

@@ -15,3 +15,8 @@ CASES = [(n, getattr(log_reports, n), s) for n, s in log_reports_sql.BY_QUERY.it
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, sf_dir, name, job, sql):
     check(job(spark, sf_dir), sf_dir, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    check(job(spark, odd_dir), odd_dir, sql)
