@@ -37,7 +37,11 @@ def batch_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid, distinct events per 10-minute window and type."""
     from event_tiers.operators.windows import window_counts
 
-    return window_counts(events.first_delivered_events(messages(spark, tables_dir)))
+    # Only the ordering columns and what is counted travel through the de-duplication shuffle.
+    valid = events.valid_events(messages(spark, tables_dir)).select(
+        "event_id", "broker_time", "partition", "offset", "event_type", "timestamp"
+    )
+    return window_counts(events.first_delivery(valid))
 
 
 def payload_validation_status(spark: SparkSession, tables_dir: str) -> DataFrame:
