@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the log reports return, over views named like the tables.
 
-These are the reference statements the tests compare the Spark jobs with.
+The tests compare the Spark jobs with these statements.
 ``PARSED`` types payloads by the same rules as the Spark parser: valid UTF-8
 holding one JSON object; a JSON integer user id within 32 bits; strings kept
 as they are and other JSON values as their text; an integer time in epoch
