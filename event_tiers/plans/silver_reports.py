@@ -91,8 +91,9 @@ def business_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first n stored rows ordered by event id, date and time."""
-    stored = load(spark, tables_dir, "stored_events")
-    return stored.orderBy("event_id", "event_date", "timestamp").limit(n)
+    from event_tiers.operators.preview import preview
+
+    return preview(load(spark, tables_dir, "stored_events"), ("event_id", "event_date", "timestamp"), n)
 
 
 def silver_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

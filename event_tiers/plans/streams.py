@@ -14,6 +14,7 @@ from event_tiers.operators import activity, events, log
 from event_tiers.operators.publish import to_messages
 from event_tiers.plans.tables import load, table_path
 from event_tiers.schemas import (
+    QUARANTINE,
     BRONZE_AUDITED,
     ENVELOPE,
     GOLD_HISTORY,
@@ -34,6 +35,7 @@ from event_tiers.sources.tables import (
 from event_tiers.streaming.bronze import ENVELOPE_COLUMNS, bronze_writer, resume_from_saved
 from event_tiers.streaming.feed import feed_writer
 from event_tiers.streaming.gold import closed_windows_writer, gold_writer, serve_gold
+from event_tiers.streaming.quarantine import quarantine_writer
 from event_tiers.streaming.runner import run_available_now
 from event_tiers.streaming.silver import dedup_writer, silver_writer
 
@@ -167,8 +169,10 @@ def daily_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_events_as_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events written as messages to a message folder (key, value, topic), read back."""
     use_utc(spark)
+    from event_tiers.sources.log import publish_folder
+
     run = new_run_dir(spark, "publish_events")
-    append(to_messages(load(spark, tables_dir, "stored_events")), f"{run}/messages")
+    publish_folder(to_messages(load(spark, tables_dir, "stored_events")), f"{run}/messages")
     return spark.read.parquet(f"{run}/messages").select("key", "value", "topic")
 
 
@@ -191,3 +195,16 @@ def compact_silver_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
     use_utc(spark)
     run = new_run_dir(spark, "compact_silver")
     return compact(spark, table_path(tables_dir, "stored_events"), f"{run}/silver", "event_date", SILVER)
+
+
+def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot become events, kept by a quarantine stream over the log.
+
+    Runs next to Silver as its own query with its own checkpoint; valid rows
+    are left to Silver.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "quarantine")
+    writer = quarantine_writer(spark, _log_stream(spark, tables_dir), f"{run}/quarantine", f"{run}/_checkpoint")
+    run_available_now(writer)
+    return _empty_or_read(spark, f"{run}/quarantine", QUARANTINE)

@@ -67,14 +67,25 @@ def stream_table(
     return reader.load(path)
 
 
+def _plain(dtype: T.DataType) -> T.DataType:
+    """A type with every nullability flag set, nested types included."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _plain(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_plain(dtype.elementType), True)
+    if isinstance(dtype, T.MapType):
+        return T.MapType(_plain(dtype.keyType), _plain(dtype.valueType), True)
+    return dtype
+
+
 def check_schema(batch: DataFrame, expected: T.StructType) -> None:
     """Refuse a batch whose columns or types do not fit ``expected``.
 
     Names, order and types must agree; nullability is not compared, since
     Parquet files written by Spark are all nullable.
     """
-    got = [(f.name, f.dataType) for f in batch.schema.fields]
-    want = [(f.name, f.dataType) for f in expected.fields]
+    got = [(f.name, _plain(f.dataType)) for f in batch.schema.fields]
+    want = [(f.name, _plain(f.dataType)) for f in expected.fields]
     if got != want:
         missing = [n for n, _ in want if n not in dict(got)]
         extra = [n for n, _ in got if n not in dict(want)]
