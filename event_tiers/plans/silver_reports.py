@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from event_tiers.operators import activity, quality, windows
 from event_tiers.plans.tables import load

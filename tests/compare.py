@@ -62,10 +62,8 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bytearray):
@@ -74,7 +72,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    # Floats are rounded for ordering only; values are compared with a relative tolerance.
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
@@ -82,7 +89,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
     w = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"row differs:\n got {a}\nwant {b}"
+        assert _same(a, b), f"row differs:\n got {a}\nwant {b}"
 
 
 def check(df: DataFrame, tables_dir: str, sql: str) -> None:
