@@ -47,11 +47,12 @@ def raw_fields(value: str | Column, names) -> Column:
     """Each named top-level field as its JSON text; null when absent or JSON null.
 
     Telling an absent field from a field of the wrong type needs the field read
-    without a type, next to the typed read of :func:`parse_payload`.
+    without a type, next to the typed read of :func:`parse_payload`.  Read it
+    only where :func:`is_json_object` holds.
     """
     text = as_text(value)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.from_json(text, schema))
 
 
 def event_date(ts: str | Column) -> Column:
