@@ -95,3 +95,28 @@ def test_window_edges(spark):
     rows = [(1, "v", t0 + dt.timedelta(minutes=9, seconds=59), "a", t0.date()), (1, "v", t0 + dt.timedelta(minutes=10), "b", t0.date()), (1, "v", None, "c", t0.date())]
     counts = window_counts(spark.createDataFrame(rows, SILVER)).collect()
     assert sorted((r["window_start"].minute, r["event_count"]) for r in counts) == [(0, 1), (10, 1)]
+
+
+def test_silver_bounded_memory_and_merge(spark, scratch):
+    from event_tiers.streaming.silver import silver_writer
+
+    extra = [[("z", 1500)], [("z", 1501)], [("b", 1502)]]
+    offset = 0
+    for i, batch in enumerate(BATCHES + extra):
+        rows = []
+        for key, m in batch:
+            rows.append((payload(key, m), 0, offset, m))
+            offset += 1
+        messages(spark, rows).coalesce(1).write.parquet(f"{scratch}/log/b{i:02d}")
+        for name in os.listdir(f"{scratch}/log/b{i:02d}"):
+            if name.endswith(".parquet"):
+                stamp = 1_700_000_000 + i * 10
+                os.utime(f"{scratch}/log/b{i:02d}/{name}", (stamp, stamp))
+    stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log/*")
+    run_available_now(silver_writer(spark, stream, f"{scratch}/silver", f"{scratch}/ck", scope="within_watermark"))
+    stored = read_table(spark, f"{scratch}/silver", SILVER)
+    per_id = {r["event_id"]: sorted(str(d) for d in r["dates"]) for r in stored.groupBy("event_id").agg(F.collect_list("event_date").alias("dates")).collect()}
+    assert per_id["a"] == ["2024-01-01"]
+    assert per_id["z"] == ["2024-01-02"]
+    assert per_id["b"] == ["2024-01-01", "2024-01-02"]
+    assert "e" not in per_id and "f" not in per_id
