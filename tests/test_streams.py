@@ -120,3 +120,31 @@ def test_silver_bounded_memory_and_merge(spark, scratch):
     assert per_id["z"] == ["2024-01-02"]
     assert per_id["b"] == ["2024-01-01", "2024-01-02"]
     assert "e" not in per_id and "f" not in per_id
+
+
+def test_single_hop_with_a_numeric_id_schema(spark, scratch):
+    from pyspark.sql import types as T
+
+    numeric = T.StructType(
+        [
+            T.StructField("user_id", T.IntegerType()),
+            T.StructField("event_type", T.StringType()),
+            T.StructField("timestamp", T.TimestampType()),
+            T.StructField("event_id", T.LongType()),
+        ]
+    )
+    rows = [
+        (payload("u-1", 1), 0, 0, 1),
+        (payload("u-2", 2), 0, 1, 2),
+        (b'{"user_id": 7, "event_type": "click", "timestamp": 1704067260, "event_id": 101}', 0, 2, 3),
+        (b'{"user_id": 7, "event_type": "click", "timestamp": 1704067260, "event_id": 101}', 1, 3, 4),
+    ]
+    messages(spark, rows).write.parquet(f"{scratch}/log")
+    stream = spark.readStream.schema(ENVELOPE).parquet(f"{scratch}/log")
+    writer, _ = dedup_writer(
+        spark, stream, f"{scratch}/out", f"{scratch}/ck", schema=numeric, required=False,
+        columns=("user_id", "event_type", "timestamp", "event_id", "event_date"),
+    )
+    run_available_now(writer)
+    ids = sorted((r["event_id"] is None, r["event_id"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert ids == [(False, 101), (True, None)]
