@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tiers.llm import byte_shards, url_rules
+from event_tiers.llm import byte_pairs, byte_shards, language, main_text, quality, shingle_join, url_rules
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -32,3 +34,47 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return main_text.extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to.
+
+    ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = byte_pairs.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode(byte_pairs.encode(read(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def id_fold(folds: int) -> Column:
+    """A fixed fold of each document, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from two thirds of the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    model = language.fit(docs.where(id_fold(3) != 1))
+    out = language.identify(docs, model)
+    return out.select("doc_id", (id_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learnt from four fifths of the labelled ones."""
+    out = quality.score_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), learn=id_fold(5) != 0)
+    return out.select("doc_id", (id_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_texts(read(spark, tables_dir, "documents"))
