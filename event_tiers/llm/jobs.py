@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tiers.llm import byte_pairs, byte_shards, language, main_text, quality, shingle_join, url_rules
+from event_tiers.llm import byte_pairs, byte_shards, language, main_text, quality, repeats, shingle_join, url_rules
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -78,3 +78,18 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that share nine tenths of their three-word shingles."""
     return shingle_join.similar_texts(read(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses of strings of 400 bytes that the corpus holds elsewhere too."""
+    docs = read(spark, tables_dir, "documents")
+    cut = repeats.remove_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")).distinct()
+    data = byte_shards.text_bytes(F.col("text"))
+    whole = docs.select("doc_id", F.octet_length(data).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("whole_sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
+    )
