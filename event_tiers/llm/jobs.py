@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from event_tiers.llm import byte_pairs, byte_shards, language, main_text, quality, repeats, shingle_join, url_rules
+from event_tiers.llm import (
+    benchmark_leaks,
+    byte_pairs,
+    byte_shards,
+    language,
+    main_text,
+    near_vectors,
+    quality,
+    repeats,
+    shingle_join,
+    url_rules,
+)
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -41,12 +52,16 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_text.extract_main_text(read(spark, tables_dir, "pages"))
 
 
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to.
 
     ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    ranks = byte_pairs.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = byte_pairs.read_ranks(ranks_path or default_ranks())
     decoded = byte_pairs.decode(byte_pairs.encode(read(spark, tables_dir, "documents"), ranks), ranks)
     return decoded.select(
         "doc_id",
@@ -65,7 +80,7 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learnt from two thirds of the labelled ones."""
     docs = read(spark, tables_dir, "documents")
     model = language.fit(docs.where(id_fold(3) != 1))
-    out = language.identify(docs, model)
+    out = language.identify(docs.select("doc_id", "text"), model)
     return out.select("doc_id", (id_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
 
 
@@ -93,3 +108,13 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
     )
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links to others of cosine 0.9 or more, and its component."""
+    return near_vectors.link_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with the items."""
+    return benchmark_leaks.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -116,8 +116,23 @@ def fit(labelled: DataFrame, per_language: int = 400, centroids: int = 3, slack:
     )
 
 
+def judge(texts: pd.Series, model: Model) -> pd.DataFrame:
+    """lang_pred, score and rejected for each text."""
+    known = np.array([bool(t and model.languages and LETTER.search(t)) for t in texts], bool)
+    out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True}, index=texts.index)
+    if known.any():
+        points = vectors(texts[known], model.weights)
+        near = points @ model.centroids.T
+        best = near.argmax(axis=1)
+        score = near[np.arange(len(best)), best].clip(0, 1).astype(float)
+        out.loc[known, "lang_pred"] = [model.languages[i] for i in best]
+        out.loc[known, "score"] = score
+        out.loc[known, "rejected"] = score < model.limits[best] * np.minimum(1, np.count_nonzero(points, axis=1) / FULL)
+    return out
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang_pred, score and rejected for every row of ``docs`` (doc_id, text).
+    """The rows of ``docs`` (with a column text) and lang_pred, score and rejected.
 
     ``score`` is the cosine to the nearest centroid.  Null texts, texts without
     a letter and all texts under a model that saw none are ``und`` with score 0
@@ -125,22 +140,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # a few centroids per language
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
+    def result(texts: pd.Series) -> pd.DataFrame:
         model = Model(**shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                known = np.array([bool(t and model.languages and LETTER.search(t)) for t in part["text"]], bool)
-                out = pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": UNDETERMINED, "score": 0.0, "rejected": True})
-                if known.any():
-                    points = vectors(part["text"][known], model.weights)
-                    near = points @ model.centroids.T
-                    best = near.argmax(axis=1)
-                    score = near[np.arange(len(best)), best].clip(0, 1).astype(float)
-                    out.loc[known, "lang_pred"] = [model.languages[i] for i in best]
-                    out.loc[known, "score"] = score
-                    out.loc[known, "rejected"] = score < model.limits[best] * np.minimum(1, np.count_nonzero(points, axis=1) / FULL)
-                yield out
-
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInPandas(run, "doc_id long, lang_pred string, score double, rejected boolean")
+        return pd.concat([judge(texts.iloc[i : i + 1000], model) for i in range(0, max(1, len(texts)), 1000)])
+
+    # Not deterministic in name only: it keeps the planner from running the function again for a filter on its result.
+    return docs.withColumn("found", result.asNondeterministic()("text")).select("*", "found.*").drop("found")
