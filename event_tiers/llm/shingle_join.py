@@ -11,7 +11,8 @@ segments mean shorter ones, which unrelated texts share more often.
 
 Copies count as one set from the start.  In the bucket of a key every set is
 compared with the smallest one; what these links do not connect yet is compared
-pair by pair, so no group of near copies is expanded into all its pairs.
+pair by pair.  Pairs whose sizes or parity bits rule out a link are dropped
+inside the joins, so large groups of loosely related texts cost little.
 """
 
 from __future__ import annotations
@@ -79,6 +80,16 @@ class Segments:
         return np.concatenate(out)
 
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of the hashes falls on it.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in
+    at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes."""
     for own in chunks(texts):
@@ -104,21 +115,23 @@ def similar_texts(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
             rows = []
             for own in shingle_sets(batch["text"], size):
                 if not len(own):
-                    rows.append((0, None, None))
+                    rows.append((0, None, None, None))
                     continue
                 set_id = int(mix(np.array([mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64)]))[0].view(np.int64))
                 if set_id in seen:  # copies in the same task send their keys once
-                    rows.append((len(own), set_id, None))
+                    rows.append((len(own), set_id, parity(own), None))
                     continue
                 if len(seen) < SEEN:
                     seen.add(set_id)
-                rows.append((len(own), set_id, segments.keys(own).view(np.int64)))
-            n, set_ids, keys = zip(*rows) if rows else ((), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n, "set_id": pd.array(set_ids, "Int64"), "keys": keys})
+                rows.append((len(own), set_id, parity(own), segments.keys(own).view(np.int64)))
+            n, set_ids, bits, keys = zip(*rows) if rows else ((), (), (), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n, "set_id": pd.array(set_ids, "Int64"), "bits": bits, "keys": keys})
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = stored(docs.mapInPandas(describe, "doc_id long, n_shingles long, set_id long, keys array<long>"), "shingle-keys")
-    sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"))
+    schema = "doc_id long, n_shingles long, set_id long, bits array<long>, keys array<long>"
+    described = stored(docs.mapInPandas(describe, schema), "shingle-keys")
+    about = F.struct(F.col("n_shingles").alias("n"), *[F.col("bits")[i].alias(f"b{i}") for i in range(4)])
+    sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.min(about).alias("set"))
     sets = stored(sets, "shingle-sets")
 
     buckets = described.select("set_id", F.explode("keys").alias("key")).repartition("key")
@@ -138,18 +151,20 @@ def similar_texts(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
         either = F.size("own_a") + F.size("own_b") - common
         return pairs.join(left, "a").join(right, "b").where(common * 100 >= either * percent).select("a", "b")
 
-    left, right = sets.toDF("leader", "a", "n_a"), sets.toDF("set_id", "b", "n_b")
-    near = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    left, right = sets.toDF("leader", "a", "set_a"), sets.toDF("set_id", "b", "set_b")
+    differ = sum(F.bit_count(F.col(f"set_a.b{i}").bitwiseXOR(F.col(f"set_b.b{i}"))) for i in range(4))
+    sizes = F.col("set_a.n"), F.col("set_b.n")
+    near = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differ * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
     stars = buckets.where("leader != set_id").select("leader", "set_id").distinct().join(left, "leader").join(right, "set_id").where(near)
     links = stored(linked(stars.select("a", "b")), "shingle-links")
     found = stored(components(links), "shingle-components")
 
     # Buckets that hold sets of different components: compare these pairs too.
     members = buckets.join(right, "set_id").join(found.withColumnRenamed("node", "b"), "b", "left")
-    members = members.select("key", "b", "n_b", F.coalesce("component", "b").alias("part"))
+    members = members.select("key", "b", "set_b", F.coalesce("component", "b").alias("part"))
     mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
     members = stored(members.join(mixed, "key"), "shingle-rest")
-    others = members.toDF("key", "a", "n_a", "part_a")
+    others = members.toDF("key", "a", "set_a", "part_a")
     rest = members.join(others, "key").where((F.col("part_a") < F.col("part")) & near).select("a", "b").distinct()
     rest = stored(linked(rest), "shingle-links")
     if not rest.isEmpty():
