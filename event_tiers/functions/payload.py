@@ -23,36 +23,50 @@ def as_text(col: str | Column) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 holding one JSON object, false otherwise.
+#: Whole seconds beyond this do not fit a timestamp.
+LAST_SECOND = 9_223_372_036_854
+STRICT = {"allowSingleQuotes": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+
 
-    Null and empty text give false, so the result is never null.
+def read_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of ``schema`` if ``text`` is valid UTF-8 holding exactly one JSON object, else null.
+
+    ``from_json`` stops after the first value, so the text is read as the only
+    element of an array: anything before or after the object then shows.
     """
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    wrapped = F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.concat(F.lit("["), text, F.lit("]")))
+    read = F.from_json(wrapped, T.ArrayType(schema), STRICT)
+    return F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is valid UTF-8 holding one JSON object, false otherwise (never null)."""
+    return read_object(text, T.StructType([T.StructField("event_id", T.StringType())])).isNotNull()
 
 
 def parse_payload(value: str | Column, schema: T.StructType = PAYLOAD) -> Column:
-    """Type a binary payload against ``schema``; null fields when it is malformed.
+    """Type a binary payload against ``schema``; null when it is not one JSON object.
 
-    ``from_json`` already yields null fields for anything but one JSON object
-    (JSON null, arrays, truncated or plain text), so only invalid UTF-8 needs
-    masking here; the separate object check of :func:`is_json_object` is left
-    to the validation reports that need to tell those cases apart.
+    A time is whole epoch seconds or ISO-8601 text with an offset.  Numbers of
+    seconds that no timestamp can hold give null.
     """
     text = as_text(value)
-    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.from_json(text, schema))
+    parsed = read_object(text, schema)
+    if "timestamp" not in schema.names or schema["timestamp"].dataType != T.TimestampType():
+        return parsed
+    seconds = F.get_json_object(text, "$.timestamp").try_cast("decimal(38,0)")
+    too_far = F.coalesce(text.rlike("[0-9]{13}") & (F.abs(seconds) > LAST_SECOND), F.lit(False))
+    fit = lambda p: F.when(too_far & p.isNotNull(), p.withField("timestamp", F.lit(None).cast("timestamp"))).otherwise(p)
+    return F.transform(F.array(parsed), fit)[0]
 
 
 def raw_fields(value: str | Column, names) -> Column:
-    """Each named top-level field as its JSON text; null when absent or JSON null.
+    """Each named top-level field as its JSON text, null when absent or JSON null; null when not one JSON object.
 
     Telling an absent field from a field of the wrong type needs the field read
-    without a type, next to the typed read of :func:`parse_payload`.  Read it
-    only where :func:`is_json_object` holds.
+    without a type, next to the typed read of :func:`parse_payload`.
     """
-    text = as_text(value)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.from_json(text, schema))
+    return read_object(as_text(value), T.StructType([T.StructField(n, T.StringType()) for n in names]))
 
 
 def event_date(ts: str | Column) -> Column:
@@ -63,7 +77,7 @@ def event_date(ts: str | Column) -> Column:
 def epoch_seconds(ts: str | Column) -> Column:
     """Event time as whole epoch seconds, rounded down."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(1_000_000)).cast("long")
+    return F.unix_seconds(c)
 
 
 # Canonical UUID text: 8-4-4-4-12 lower-case hexadecimal digits.

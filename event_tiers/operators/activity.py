@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from event_tiers.operators.ordering import sequence_numbers
-from event_tiers.operators.quality import bounded_broadcast
 
 
 def with_user(stored: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def approx_daily_active_users(stored: DataFrame, lg_config_k: int = 14) -> DataF
 def category_daily_counts(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows per day and catalog category; a null category for types outside the catalog."""
     per_type = stored.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("events"))
-    categories = bounded_broadcast(catalog.select("event_type", "category"))
+    categories = catalog.select("event_type", "category")
     joined = per_type.join(categories, on="event_type", how="left")
     return joined.groupBy("event_date", "category").agg(F.sum("events").cast("long").alias("events"))
 
@@ -149,3 +148,30 @@ def stored_duplicate_ids(stored: DataFrame) -> DataFrame:
     return per_id.where(F.size("dates") >= 2).select(
         "event_id", "dates", F.size("dates").cast("int").alias("n_dates"), "n_rows"
     )
+
+
+def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Per user, runs of events without a pause longer than ``gap``.
+
+    Session windows merge inside each task first, so a busy user's events
+    reach the shuffle as sessions.
+    """
+    sessions = events.where("user_id is not null").groupBy("user_id", F.session_window("timestamp", gap))
+    return sessions.agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("events")
+    ).select(
+        "user_id", "session_start", "session_end",
+        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6).alias("length_s"), "events",
+    )
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen on a date, how many have events some days later."""
+    days = events.where("user_id is not null").select("user_id", "event_date").distinct()
+    first = days.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
+    active = days.join(first, "user_id").groupBy("cohort_date", F.date_diff("event_date", "cohort_date").alias("day_number"))
+    size = F.sum(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    counts = active.agg(F.count(F.lit(1)).alias("active_users")).withColumn("cohort_size", size)
+    return counts.select(
+        "cohort_date", "day_number", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention")
+    )

@@ -82,9 +82,21 @@ def late_rows_hourly(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
         valid_events(messages).select("partition", "offset", "event_id", "timestamp", "broker_time"),
         ("partition", "offset"),
     )
-    cutoffs = F.broadcast(hourly_cutoffs(rows, delay_minutes))
+    cutoffs = hourly_cutoffs(rows, delay_minutes)
     with_hour = rows.withColumn("hour", F.date_trunc("hour", "broker_time"))
     joined = with_hour.join(cutoffs, on="hour")
     return joined.where(F.col("timestamp") <= F.col("cutoff")).select(
         "partition", "offset", "event_id", "timestamp", "broker_time", "cutoff"
     )
+
+
+def event_time_skew(messages: DataFrame) -> DataFrame:
+    """Per log partition and broker hour, how far event times lie before the broker's (negative: ahead of it)."""
+    rows = delays(messages).groupBy("partition", F.date_trunc("hour", "broker_time").alias("hour"))
+    return rows.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("delay_s").alias("min_skew_s"),
+        F.median("delay_s").alias("median_skew_s"),
+        F.max("delay_s").alias("max_skew_s"),
+        F.count_if(F.col("delay_s") < 0).alias("ahead"),
+    )

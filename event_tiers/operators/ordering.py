@@ -26,7 +26,7 @@ def sequence_numbers(df: DataFrame, order: tuple[str, ...], name: str = "seq") -
     offsets = per_part.select("_pid", F.coalesce(before, F.lit(0)).alias("_before"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
-        indexed.join(F.broadcast(offsets), on="_pid")
+        indexed.join(offsets, on="_pid")
         .withColumn(name, (F.col("_before") + local + 1).cast("long"))
         .drop("_pid", "_mid", "_before")
     )

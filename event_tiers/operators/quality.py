@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 
 from event_tiers.functions.payload import (
     REQUIRED_FIELDS,
-    as_text,
-    is_json_object,
     parse_payload,
     raw_fields,
 )
 from event_tiers.operators.events import topic_rows
 from event_tiers.schemas import PAYLOAD
 
-MAX_BROADCAST_ROWS = 100_000
-
 
 def distinct_positions(rows: DataFrame, position=("topic", "partition", "offset")) -> DataFrame:
     """One row per log position.  Rows at one position are exact copies, so
@@ -39,13 +35,11 @@ def distinct_positions(rows: DataFrame, position=("topic", "partition", "offset"
 def checked_messages(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
     """Messages of the user event topic with typed, untyped and structural reads.
 
-    Adds ``is_object`` (valid UTF-8 holding one JSON object), ``p`` (typed
-    fields) and ``r`` (untyped fields), all computed once per row.
+    Adds ``p`` (typed fields) and ``r`` (untyped fields, null unless the value is
+    one JSON object), both computed once per row.
     """
     names = [f.name for f in PAYLOAD.fields]
-    text = as_text("value")
     reads = F.struct(
-        is_json_object(text).alias("is_object"),
         parse_payload("value").alias("p"),
         raw_fields("value", names).alias("r"),
     )
@@ -71,12 +65,12 @@ def validation_status(checked: DataFrame) -> DataFrame:
         any_missing = any_missing | (s == "missing")
         any_mistyped = any_mistyped | (s == "mistyped")
     status = (
-        F.when(~F.col("is_object"), F.lit("malformed"))
+        F.when(F.col("r").isNull(), F.lit("malformed"))
         .when(any_missing, F.lit("missing"))
         .when(any_mistyped, F.lit("mistyped"))
         .otherwise(F.lit("ok"))
     )
-    user_status = F.when(F.col("is_object"), field_state("user_id"))
+    user_status = F.when(F.col("r").isNotNull(), field_state("user_id"))
     return checked.select(
         "partition", "offset", status.alias("status"), user_status.alias("user_status")
     )
@@ -95,7 +89,7 @@ def rejection_reasons(checked: DataFrame) -> Column:
         )
         for f in REQUIRED_FIELDS
     ]
-    return F.when(~F.col("is_object"), F.array(F.lit("malformed"))).otherwise(
+    return F.when(F.col("r").isNull(), F.array(F.lit("malformed"))).otherwise(
         F.array_compact(F.array(*per_field))
     )
 
@@ -118,12 +112,6 @@ def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` only when it is proven small; otherwise leave the join to the planner."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def active_types(catalog: DataFrame) -> DataFrame:
     """Catalog types whose ``is_active`` is true (null counts as not active)."""
     return catalog.where(F.col("is_active") == F.lit(True)).select("event_type").distinct()
@@ -156,7 +144,7 @@ def evaluate_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def stored_event_rules(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Silver rows with the columns the default rules need (``_active_type``)."""
-    active = bounded_broadcast(active_types(catalog).withColumn("_active_type", F.lit(True)))
+    active = active_types(catalog).withColumn("_active_type", F.lit(True))
     return stored.join(active, on="event_type", how="left")
 
 

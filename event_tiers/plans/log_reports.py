@@ -154,3 +154,8 @@ def new_events_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date: (id, date) pairs only in the log, only in Silver, or in both."""
     return audit.silver_log_reconciliation(messages(spark, tables_dir), load(spark, tables_dir, "stored_events"))
+
+
+def event_time_skew_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker time less event time per log partition and broker hour, to spot bad clocks."""
+    return delays.event_time_skew(messages(spark, tables_dir))

@@ -268,7 +268,14 @@ SELECT event_date, count(*) FILTER (WHERE in_log AND NOT in_stored) AS log_only,
        count(*) FILTER (WHERE in_log AND in_stored) AS both
 FROM j GROUP BY ALL"""
 
+EVENT_TIME_SKEW_BY_PARTITION_SQL = f"""WITH {PARSED},
+d AS (SELECT partition, date_trunc('hour', timezone('UTC', broker_time)) AS h, {_DELAY} AS skew FROM valid_pos)
+SELECT partition, timezone('UTC', h) AS hour, count(*) AS messages, min(skew) AS min_skew_s,
+       median(skew) AS median_skew_s, max(skew) AS max_skew_s, count(*) FILTER (WHERE skew < 0) AS ahead
+FROM d GROUP BY ALL"""
+
 BY_QUERY = {
+    "event_time_skew_by_partition": EVENT_TIME_SKEW_BY_PARTITION_SQL,
     "parse_payloads": PARSE_PAYLOADS_SQL,
     "required_fields_filter": REQUIRED_FIELDS_FILTER_SQL,
     "dedup_events_batch": DEDUP_EVENTS_BATCH_SQL,

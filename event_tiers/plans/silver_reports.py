@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from event_tiers.operators import activity, quality, windows
 from event_tiers.plans.tables import load
 
-MARCH_2026 = (dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 1))
+MARCH_2026 = (dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +124,13 @@ def publish_events_as_messages(spark: SparkSession, tables_dir: str) -> DataFram
     from event_tiers.operators.publish import to_messages
 
     return to_messages(load(spark, tables_dir, "stored_events")).select("key", "value", "topic")
+
+
+def session_windows_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of stored events per user, separated by more than 30 minutes without any."""
+    return activity.user_sessions(load(spark, tables_dir, "stored_events"))
+
+
+def user_retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users come back, by the date they were first seen and the days since."""
+    return activity.user_retention(load(spark, tables_dir, "stored_events"))

@@ -116,7 +116,25 @@ GROUP BY f.query_id, f.batch_id, f.writes"""
 
 INCREMENTAL_SILVER_FEED_SQL = """SELECT user_id, event_type, timestamp, event_id, event_date FROM stored_events"""
 
+SESSION_WINDOWS_PER_USER_SQL = """WITH g AS (
+  SELECT *, timestamp - lag(timestamp) OVER w > INTERVAL 30 MINUTE AS pause
+  FROM stored_events WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY timestamp)
+),
+s AS (SELECT *, count(*) FILTER (WHERE pause) OVER (PARTITION BY user_id ORDER BY timestamp) AS session FROM g)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS length_s, count(*) AS events
+FROM s GROUP BY user_id, session"""
+
+USER_RETENTION_DAILY_SQL = """WITH d AS (SELECT DISTINCT user_id, event_date FROM stored_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(event_date) AS cohort_date FROM d GROUP BY ALL),
+n AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT cohort_date, CAST(date_diff('day', cohort_date, event_date) AS INTEGER) AS day_number, cohort_size,
+       count(*) AS active_users, count(*) / any_value(cohort_size) AS retention
+FROM d JOIN c USING (user_id) JOIN n USING (cohort_date) GROUP BY ALL"""
+
 BY_QUERY = {
+    "session_windows_per_user": SESSION_WINDOWS_PER_USER_SQL,
+    "user_retention_daily": USER_RETENTION_DAILY_SQL,
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
     "top_users_per_day": TOP_USERS_PER_DAY_SQL,

@@ -18,6 +18,7 @@ from event_tiers.schemas import (
     BRONZE_AUDITED,
     ENVELOPE,
     GOLD_HISTORY,
+    PAYLOAD,
     SILVER,
     SILVER_COLUMNS,
     USER_EVENTS_TOPIC,
@@ -40,12 +41,17 @@ from event_tiers.streaming.runner import run_available_now
 from event_tiers.streaming.silver import dedup_writer, silver_writer
 
 
+def streamed(tables_dir: str, name: str) -> str:
+    """A table's path as a stream source takes it: a pattern finds one file as well as a folder of files."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def _log_stream(spark: SparkSession, tables_dir: str, topic: str | None = USER_EVENTS_TOPIC) -> DataFrame:
-    return stream_log(spark, tables_dir, glob="messages.parquet", topic=topic)
+    return stream_log(spark, streamed(tables_dir, "messages"), topic=topic)
 
 
 def _stored_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, SILVER, glob="stored_events.parquet")
+    return stream_table(spark, streamed(tables_dir, "stored_events"), SILVER)
 
 
 def _empty_or_read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -90,23 +96,14 @@ def bronze_resume_from_checkpoint(
 
 def single_hop_ingest(spark: SparkSession, tables_dir: str, schema=None) -> DataFrame:
     """Messages straight to de-duplicated typed events, with no required-field filter."""
-    from event_tiers.schemas import PAYLOAD
-
     use_utc(spark)
     run = new_run_dir(spark, "single_hop_ingest")
-    writer, _ = dedup_writer(
-        spark,
-        _log_stream(spark, tables_dir),
-        f"{run}/events",
-        f"{run}/_checkpoint",
-        schema=schema or PAYLOAD,
-        required=False,
-        columns=tuple(SILVER_COLUMNS),
+    writer = dedup_writer(
+        spark, _log_stream(spark, tables_dir), f"{run}/events", f"{run}/_checkpoint", schema=schema or PAYLOAD,
+        required=False, columns=tuple(SILVER_COLUMNS),
     )
     run_available_now(writer)
-    if not table_exists(spark, f"{run}/events"):
-        return spark.createDataFrame([], SILVER)
-    return spark.read.parquet(f"{run}/events").select(*SILVER_COLUMNS)
+    return _empty_or_read(spark, f"{run}/events", SILVER).select(*SILVER_COLUMNS)
 
 
 def stream_bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ nothing) but not atomic for concurrent readers, and they need a single writer.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_PRUNE_VALUES = 10_000
+FAR = dt.date(2100, 1, 1)
 
 
 class SchemaMismatch(ValueError):
@@ -136,11 +137,23 @@ def append(
     writer.save(path)
 
 
-def _collect_small(values: DataFrame, limit: int) -> list | None:
-    rows = values.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
+def touched(batch: DataFrame, col: str) -> Column | None:
+    """A condition on partition column ``col`` that holds for all its values in ``batch``; None for an empty batch.
+
+    Dates before ``FAR`` are listed, as there can be no more than a table has
+    ordinary partitions; later ones, which faulty clocks scatter widely, and
+    columns of other types are covered by their range.
+    """
+    value = F.col(col)
+    if batch.schema[col].dataType != T.DateType():
+        low, high = batch.agg(F.min(col), F.max(col)).first()
+        return None if low is None else value.between(F.lit(low), F.lit(high))
+    near = value < F.lit(FAR)
+    days, far = batch.agg(F.collect_set(F.when(near, F.unix_date(value))), F.coalesce(F.bool_or(~near), F.lit(False))).first()
+    listed = value.isin([dt.date(1970, 1, 1) + dt.timedelta(n) for n in days]) if days else F.lit(False)
+    if far:
+        return listed | ~near
+    return listed if days else None
 
 
 def target_keys(
@@ -162,11 +175,8 @@ def target_keys(
     for col in partition_by:
         if col not in keys:
             continue
-        # Compared as text: partition values of any type (and dates past year 9999) survive the trip.
-        values = _collect_small(batch.select(F.col(col).cast("string")).distinct(), MAX_PRUNE_VALUES)
-        if values is not None:
-            as_text = F.col(col).cast("string")
-            stored = stored.where(as_text.isin(values) if values else F.lit(False))
+        reached = touched(batch, col)
+        stored = stored.where(F.lit(False) if reached is None else reached)
     return stored
 
 
@@ -249,7 +259,7 @@ def compact(
         .cast("int")
         .alias("_files"),
     )
-    salted = rows.join(F.broadcast(plan), on=partition_col, how="left").withColumn(
+    salted = rows.join(plan, on=partition_col, how="left").withColumn(
         "_slot", F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     )
     out = salted.repartition(F.col(partition_col), F.col("_slot")).drop("_files", "_slot")

@@ -9,6 +9,7 @@ from event_tiers.operators.windows import window_counts
 from event_tiers.schemas import ENVELOPE, SILVER
 from event_tiers.sources.tables import read_table
 from event_tiers.streaming.bronze import bronze_writer
+from event_tiers.streaming.dedup import first_within_memory
 from event_tiers.streaming.gold import gold_writer, serve_gold
 from event_tiers.streaming.runner import run_available_now
 from event_tiers.streaming.silver import dedup_writer
@@ -38,26 +39,38 @@ def write_batches(spark, folder):
                 os.utime(f"{folder}/b{i}/{name}", (stamp, stamp))
 
 
-def run_dedup(spark, scratch, scope):
+def run_dedup(spark, scratch):
     write_batches(spark, f"{scratch}/log")
     stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log/*")
-    writer, memory = dedup_writer(spark, stream, f"{scratch}/out", f"{scratch}/ck", scope=scope)
-    run_available_now(writer)
+    query = run_available_now(dedup_writer(spark, stream, f"{scratch}/out", f"{scratch}/ck", delay="10 minutes"))
     out = spark.read.parquet(f"{scratch}/out")
-    return {r["batch_id"]: sorted(x for x in r["ids"]) for r in out.groupBy("batch_id").agg(F.collect_list("event_id").alias("ids")).collect()}, memory
+    return {r["batch_id"]: sorted(x for x in r["ids"]) for r in out.groupBy("batch_id").agg(F.collect_list("event_id").alias("ids")).collect()}, query
 
 
 def test_all_time_memory_drops_late_rows_and_repeats(spark, scratch):
-    emitted, memory = run_dedup(spark, scratch, "all_time")
+    emitted, query = run_dedup(spark, scratch)
     assert emitted == {0: ["a", "b"], 1: ["c", "d"], 2: ["g", "h"], 3: ["i"]}
-    late = {r["batch_id"]: r["late_rows"] for r in memory.progress().collect()}
-    assert late[2] == 2
+    dropped = {p["batchId"]: sum(s["numRowsDroppedByWatermark"] for s in p["stateOperators"]) for p in query.recentProgress}
+    assert dropped[2] == 2
 
 
 def test_bounded_memory_forgets_expired_ids(spark, scratch):
-    emitted, _ = run_dedup(spark, scratch, "within_watermark")
-    assert emitted[4] == ["a"]
-    assert emitted[2] == ["g", "h"]
+    """Two deliveries in one micro-batch, the third alone; each row carries its delivery's cutoff."""
+    fields = "event_id string, delivery int, broker_time timestamp, partition int, offset long, timestamp timestamp, cutoff timestamp"
+    at = lambda m: None if m is None else f"2024-01-01 {m // 60:02}:{m % 60:02}:00"
+    rows = [("a", 0, 0, 0, None), ("a", 0, 1, 1, None), ("a", 1, 2, 9, 5), ("b", 1, 3, 8, 5), ("a", 2, 4, 31, 12), ("b", 2, 5, 13, 12)]
+    for name, part in (("b0", rows[:4]), ("b1", rows[4:])):
+        made = spark.createDataFrame([(k, d, at(o), 0, o, at(t), at(c)) for k, d, o, t, c in part], fields.replace("timestamp", "string").replace("string string", "timestamp string"))
+        made.selectExpr("event_id", "delivery", "cast(broker_time as timestamp) broker_time", "partition", "offset", "cast(timestamp as timestamp) timestamp", "cast(cutoff as timestamp) cutoff").coalesce(1).write.parquet(f"{scratch}/log/{name}")
+        for file in os.listdir(f"{scratch}/log/{name}"):
+            if file.endswith(".parquet"):
+                stamp = 1_700_000_000 + 10 * int(name[1])
+                os.utime(f"{scratch}/log/{name}/{file}", (stamp, stamp))
+    stream = spark.readStream.schema(fields).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log/*")
+    found = first_within_memory(stream, F.col("delivery"))
+    writer = found.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+    run_available_now(writer)
+    assert sorted((r["event_id"], r["offset"]) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("a", 0), ("a", 4), ("b", 3)]
 
 
 def test_bronze_replay_lands_each_position_once(spark, scratch):
@@ -97,7 +110,7 @@ def test_window_edges(spark):
     assert sorted((r["window_start"].minute, r["event_count"]) for r in counts) == [(0, 1), (10, 1)]
 
 
-def test_silver_bounded_memory_and_merge(spark, scratch):
+def test_silver_keeps_each_id_once_over_many_batches(spark, scratch):
     from event_tiers.streaming.silver import silver_writer
 
     extra = [[("z", 1500)], [("z", 1501)], [("b", 1502)]]
@@ -113,12 +126,12 @@ def test_silver_bounded_memory_and_merge(spark, scratch):
                 stamp = 1_700_000_000 + i * 10
                 os.utime(f"{scratch}/log/b{i:02d}/{name}", (stamp, stamp))
     stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log/*")
-    run_available_now(silver_writer(spark, stream, f"{scratch}/silver", f"{scratch}/ck", scope="within_watermark"))
+    run_available_now(silver_writer(spark, stream, f"{scratch}/silver", f"{scratch}/ck"))
     stored = read_table(spark, f"{scratch}/silver", SILVER)
     per_id = {r["event_id"]: sorted(str(d) for d in r["dates"]) for r in stored.groupBy("event_id").agg(F.collect_list("event_date").alias("dates")).collect()}
     assert per_id["a"] == ["2024-01-01"]
     assert per_id["z"] == ["2024-01-02"]
-    assert per_id["b"] == ["2024-01-01", "2024-01-02"]
+    assert per_id["b"] == ["2024-01-01"]
     assert "e" not in per_id and "f" not in per_id
 
 
@@ -141,7 +154,7 @@ def test_single_hop_with_a_numeric_id_schema(spark, scratch):
     ]
     messages(spark, rows).write.parquet(f"{scratch}/log")
     stream = spark.readStream.schema(ENVELOPE).parquet(f"{scratch}/log")
-    writer, _ = dedup_writer(
+    writer = dedup_writer(
         spark, stream, f"{scratch}/out", f"{scratch}/ck", schema=numeric, required=False,
         columns=("user_id", "event_type", "timestamp", "event_id", "event_date"),
     )
