@@ -50,12 +50,6 @@ def payload_validation_status(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.distinct_positions(quality.validation_status(checked), ("partition", "offset"))
 
 
-def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected messages with their raw value and reasons, one per distinct position."""
-    _, rejected = quality.split_quarantine(messages(spark, tables_dir))
-    return quality.distinct_positions(rejected, ("partition", "offset"))
-
-
 def next_offsets_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First offset held and next offset to read, per topic partition."""
     return log.next_offsets(messages(spark, tables_dir))

@@ -281,7 +281,6 @@ BY_QUERY = {
     "dedup_events_batch": DEDUP_EVENTS_BATCH_SQL,
     "batch_window_counts": BATCH_WINDOW_COUNTS_SQL,
     "payload_validation_status": PAYLOAD_VALIDATION_STATUS_SQL,
-    "quarantine_events": QUARANTINE_EVENTS_SQL,
     "next_offsets_after_run": NEXT_OFFSETS_AFTER_RUN_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,
     "partition_offset_summary": PARTITION_OFFSET_SUMMARY_SQL,

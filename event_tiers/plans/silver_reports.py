@@ -59,11 +59,6 @@ def category_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored events per UTC event date and exact event type."""
-    return activity.daily_metrics(load(spark, tables_dir, "stored_events"))
-
-
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events per one-hour window and type."""
     return windows.window_counts(load(spark, tables_dir, "stored_events"), duration="1 hour")
@@ -119,13 +114,6 @@ def gold_duplicate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.duplicate_batches(load(spark, tables_dir, "window_snapshots"))
 
 
-def publish_events_as_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored events as messages: null key, JSON value, topic user_events."""
-    from event_tiers.operators.publish import to_messages
-
-    return to_messages(load(spark, tables_dir, "stored_events")).select("key", "value", "topic")
-
-
 def session_windows_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of stored events per user, separated by more than 30 minutes without any."""
     return activity.user_sessions(load(spark, tables_dir, "stored_events"))

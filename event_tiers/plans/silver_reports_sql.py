@@ -43,8 +43,6 @@ FROM stored_events WHERE user_id = 4242"""
 CATEGORY_DAILY_COUNTS_SQL = """SELECT s.event_date, c.category, count(*) AS events
 FROM stored_events s LEFT JOIN event_types c ON s.event_type = c.event_type GROUP BY ALL"""
 
-DAILY_METRICS_SQL = """SELECT event_date, event_type, count(*) AS event_count FROM stored_events GROUP BY ALL"""
-
 HOURLY_EVENT_COUNTS_SQL = f"""SELECT {window_start_sql('timestamp', 3_600_000_000)} AS window_start,
        window_start + INTERVAL 1 HOUR AS window_end, event_type, count(*) AS event_count
 FROM stored_events GROUP BY ALL"""
@@ -143,7 +141,6 @@ BY_QUERY = {
     "new_users_daily": NEW_USERS_DAILY_SQL,
     "user_event_history": USER_EVENT_HISTORY_SQL,
     "category_daily_counts": CATEGORY_DAILY_COUNTS_SQL,
-    "daily_metrics": DAILY_METRICS_SQL,
     "hourly_event_counts": HOURLY_EVENT_COUNTS_SQL,
     "gold_window_counts": GOLD_WINDOW_COUNTS_SQL,
     "batch_gold_counts": GOLD_WINDOW_COUNTS_SQL,

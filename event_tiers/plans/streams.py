@@ -155,7 +155,7 @@ def incremental_silver_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SILVER).parquet(f"{run}/feed").select(*SILVER_COLUMNS)
 
 
-def daily_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily metric (events per date and type) written as a table and read back."""
     use_utc(spark)
     run = new_run_dir(spark, "daily_metrics")
@@ -194,14 +194,23 @@ def compact_silver_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
     return compact(spark, table_path(tables_dir, "stored_events"), f"{run}/silver", "event_date", SILVER)
 
 
-def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot become events, kept by a quarantine stream over the log.
+def refine_with_quarantine(spark: SparkSession, tables_dir: str, run: str, silver: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze and quarantine after one run: the log lands in Bronze, which feeds both Silver and quarantine.
 
-    Runs next to Silver as its own query with its own checkpoint; valid rows
-    are left to Silver.
+    Each of the three streams has a checkpoint of its own below ``run``; valid
+    events are merged into the table at ``silver``.
     """
+    bronze, quarantine = f"{run}/bronze", f"{run}/quarantine"
+    run_available_now(bronze_writer(spark, _log_stream(spark, tables_dir), bronze, f"{run}/_checkpoints/bronze"))
+    if table_exists(spark, bronze):
+        landed = stream_table(spark, bronze, ENVELOPE)
+        run_available_now(silver_writer(spark, landed, silver, f"{run}/_checkpoints/silver"))
+        run_available_now(quarantine_writer(spark, landed, quarantine, f"{run}/_checkpoints/quarantine"))
+    return _empty_or_read(spark, bronze, ENVELOPE), _empty_or_read(spark, quarantine, QUARANTINE)
+
+
+def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot become events, with their reasons; the valid ones go on to Silver."""
     use_utc(spark)
     run = new_run_dir(spark, "quarantine")
-    writer = quarantine_writer(spark, _log_stream(spark, tables_dir), f"{run}/quarantine", f"{run}/_checkpoint")
-    run_available_now(writer)
-    return _empty_or_read(spark, f"{run}/quarantine", QUARANTINE)
+    return refine_with_quarantine(spark, tables_dir, run, f"{run}/silver")[1]

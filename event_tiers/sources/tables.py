@@ -188,24 +188,26 @@ def insert_only_merge(
     partition_by: Sequence[str] = ("event_date",),
     schema: T.StructType | None = None,
     fmt: str = "parquet",
-) -> DataFrame:
+) -> None:
     """Insert the batch rows whose key no stored row has; never update or delete.
 
     With no table at ``path`` the batch becomes a new table partitioned by
     ``partition_by``.  Equality on keys is exact and null keys never match.
     Copies inside the batch are all inserted: de-duplication is the caller's job.
-    Returns the inserted rows (computed again from the inputs when read).
-    A failing merge raises; it is never taken for a missing table.
+    The batch is kept while it is merged, as finding its partitions and its new
+    rows both read it.  A failing merge raises; it is never taken for a missing table.
     """
     if schema is not None:
         check_schema(batch, schema)
     if not table_exists(spark, path):
         append(batch, path, partition_by, None, fmt)
-        return batch
-    stored = target_keys(spark, batch, path, keys, schema, partition_by, fmt)
-    new_rows = batch.join(stored, on=list(keys), how="left_anti")
-    append(new_rows, path, partition_by, None, fmt)
-    return new_rows
+        return
+    batch = batch.persist()
+    try:
+        stored = target_keys(spark, batch, path, keys, schema, partition_by, fmt)
+        append(batch.join(stored, on=list(keys), how="left_anti"), path, partition_by, None, fmt)
+    finally:
+        batch.unpersist()
 
 
 def replace_partitions(

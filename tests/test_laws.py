@@ -2,9 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from event_tiers.operators.audit import message_outcomes
+from event_tiers.operators.events import first_delivered_events, to_silver
 from event_tiers.operators.quality import split_quarantine
 from event_tiers.plans import log_reports, silver_reports
+from event_tiers.plans.streams import refine_with_quarantine
 from event_tiers.plans.tables import load
+from event_tiers.schemas import SILVER
+from event_tiers.sources.tables import append, read_table
+from tests.helpers import messages, payload
 
 
 def test_valid_plus_rejected_is_every_message(spark, sf_dir):
@@ -36,3 +42,20 @@ def test_flagship_total_is_distinct_valid_ids(spark, sf_dir):
     counts = log_reports.batch_window_counts(spark, sf_dir).agg(F.sum("event_count")).first()[0]
     ids = log_reports.required_fields_filter(spark, sf_dir).select("event_id").distinct().count()
     assert counts == ids
+
+
+def test_silver_and_quarantine_account_for_every_message(spark, scratch):
+    """Made-up log: a new event and its copy, one that Silver holds, and text that is no event."""
+    log = messages(
+        spark,
+        [(payload("a", 1), 0, 0, 1), (payload("a", 1), 1, 0, 2), (payload("b", 2), 0, 1, 3), (b"no event", 0, 2, 4), (payload(None, 2), 1, 1, 5)],
+    )
+    log.write.parquet(f"{scratch}/messages.parquet")
+    stored = to_silver(first_delivered_events(log.where("offset = 1 and partition = 0")))
+    append(stored, f"{scratch}/silver", partition_by=("event_date",))
+    bronze, quarantine = refine_with_quarantine(spark, scratch, f"{scratch}/run", f"{scratch}/silver")
+    got = {(r["partition"], r["offset"]): r["outcome"] for r in message_outcomes(bronze, stored, quarantine).collect()}
+    assert got == {(0, 0): "inserted", (1, 0): "duplicate", (0, 1): "already_stored", (0, 2): "quarantined", (1, 1): "quarantined"}
+    assert sorted(r["event_id"] for r in read_table(spark, f"{scratch}/silver", SILVER).collect()) == ["a", "b"]
+    again = message_outcomes(bronze, read_table(spark, f"{scratch}/silver", SILVER), quarantine)
+    assert again.where("outcome = 'inserted'").isEmpty()

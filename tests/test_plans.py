@@ -27,7 +27,6 @@ def test_scan_reads_only_needed_columns_and_pushes_the_topic(spark, sf_dir):
 def test_no_python_in_batch_reports(spark, sf_dir):
     for job in (
         log_reports.payload_validation_status,
-        log_reports.quarantine_events,
         log_reports.redelivery_report,
         silver_reports.user_event_history,
         silver_reports.top_users_per_day,
