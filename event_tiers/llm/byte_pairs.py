@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_PIECES = 400_000
 SHORT = 48
+#: Stands for the rank of a pair that is no token.
+NEVER = 1 << 60
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,13 +40,15 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if len(piece) > SHORT:
         return _merge_long(piece, ranks)
     parts = [piece[i : i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
-        found = [ranks.get(a + b, 1 << 60) for a, b in zip(parts, parts[1:])]
-        low = min(found)
-        if low == 1 << 60:
-            break
+    found = [ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+    while found and (low := min(found)) != NEVER:
         i = found.index(low)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del found[i]
+        if i < len(found):
+            found[i] = ranks.get(parts[i] + parts[i + 1], NEVER)
+        if i:
+            found[i - 1] = ranks.get(parts[i - 1] + parts[i], NEVER)
     return [ranks[x] for x in parts]
 
 
@@ -112,9 +116,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = np.empty(max(shared.value.values(), default=0) + 1, object)
+        for token, rank in shared.value.items():
+            tokens[rank] = token
         for batch in batches:
-            data = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]]
+            data = [b"".join(tokens[np.frombuffer(ids, "<u4")].tolist()) for ids in batch["ids"]]
             yield batch.assign(data=data)
 
     return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids binary, data binary")
