@@ -10,7 +10,7 @@ How many segments of either kind a size band gets is a matter of cost: more
 segments mean shorter ones, which unrelated texts share more often.
 
 Copies count as one set from the start.  In the bucket of a key every set is
-compared with the smallest one; what these links do not connect yet is compared
+compared with its leader, the smallest one so far; what these links do not connect yet is compared
 pair by pair.  Pairs whose sizes or parity bits rule out a link are dropped
 inside the joins, so large groups of loosely related texts cost little.
 """
@@ -32,6 +32,8 @@ from event_tiers.llm.words import chunks, mix, shingles, word_hashes
 #: comparison in keys; they steer the choice of segments and no result.
 SHARED, COMPARISON = 0.1, 10.0
 SEEN = 1_000_000
+#: Rows of look-up keys that a task holds before it hands on what it can.
+BUFFER = 4_000_000
 
 
 class Segments:
@@ -163,7 +165,7 @@ def similar_texts(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
     members = buckets.join(right, "set_id").join(found.withColumnRenamed("node", "b"), "b", "left")
     members = members.select("key", "b", "set_b", F.coalesce("component", "b").alias("part"))
     mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
-    members = stored(members.join(mixed, "key"), "shingle-rest")
+    members = stored(members.join(mixed, "key").distinct(), "shingle-rest")
     others = members.toDF("key", "a", "set_a", "part_a")
     rest = members.join(others, "key").where((F.col("part_a") < F.col("part")) & near).select("a", "b").distinct()
     rest = stored(linked(rest), "shingle-links")
@@ -176,19 +178,40 @@ def similar_texts(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
     )
 
 
-def _shared_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of keys that several sets have, with the smallest set as leader; a key's rows are in one task."""
-    rows = [(b["key"].to_numpy(), b["set_id"].to_numpy()) for b in batches]
-    if not rows:
-        return
-    key, own = (np.concatenate(x) for x in zip(*rows))
-    order = np.lexsort((own, key))
-    key, own = key[order], own[order]
-    new = np.concatenate(([True], key[1:] != key[:-1]))
-    fresh = new | np.concatenate(([True], own[1:] != own[:-1]))
-    key, own, new = key[fresh], own[fresh], new[fresh]
-    start = np.flatnonzero(new)
-    size = np.diff(np.append(start, len(key)))
-    shared = np.repeat(size > 1, size)
-    leader = np.repeat(own[start], size)
-    yield pd.DataFrame({"key": key[shared], "leader": leader[shared], "set_id": own[shared]})
+def _shared_buckets(batches: Iterator[pd.DataFrame], most: int = BUFFER) -> Iterator[pd.DataFrame]:
+    """The rows of keys that several sets have, with a smaller set as leader; a key's rows are in one task.
+
+    After every ``most`` rows each key keeps its smallest set only and hands on
+    the others, so a key of any number of sets takes no more memory than that.
+    If a still smaller set follows, the earlier leader is handed on under it.
+    """
+    key, own, open_ = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    waiting, size = [], 0
+
+    def settle() -> pd.DataFrame:
+        """Sort what has come in, keep the leaders and return the others."""
+        nonlocal key, own, open_
+        key, own = (np.concatenate((a, *b)) for a, b in zip((key, own), zip(*waiting)))
+        open_ = np.concatenate((open_, np.zeros(len(key) - len(open_), bool)))
+        order = np.lexsort((own, key))
+        key, own, open_ = key[order], own[order], open_[order]
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        start = np.flatnonzero(new)
+        leader = np.repeat(own[start], np.diff(np.append(start, len(key))))
+        fresh = np.concatenate(([True], own[1:] != own[:-1])) & (own != leader)
+        others = pd.DataFrame({"key": key[fresh], "leader": leader[fresh], "set_id": own[fresh]})
+        # Leaders of keys that have handed on other sets belong to the result too.
+        open_ = np.logical_or.reduceat(open_ | fresh, start)
+        key, own = key[start], own[start]
+        return others
+
+    for batch in batches:
+        if len(batch):
+            waiting.append((batch["key"].to_numpy(), batch["set_id"].to_numpy()))
+            size += len(batch)
+        if size >= max(most, len(key)):
+            yield settle()
+            waiting, size = [], 0
+    if waiting:
+        yield settle()
+    yield pd.DataFrame({"key": key[open_], "leader": own[open_], "set_id": own[open_]})

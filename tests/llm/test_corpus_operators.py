@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from event_tiers.llm import (
@@ -150,6 +151,22 @@ def test_shingle_join_finds_exactly_the_similar_texts(spark):
     assert shingle_join.similar_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most", [1, 7, 1000])
+def test_buckets_of_any_size_stay_connected(most):
+    draw = np.random.default_rng(4)
+    rows = pd.DataFrame({"key": draw.integers(0, 30, 200) ** 2 // 50, "set_id": draw.integers(-40, 40, 200)})
+    rows = pd.concat([rows, pd.DataFrame({"key": [90, 90, 91], "set_id": [5, 5, 6]})])  # keys of one set
+    batches = [rows.iloc[i : i + 9] for i in range(0, len(rows), 9)]
+    found = pd.concat(shingle_join._shared_buckets(iter([rows[:0], *batches]), most))
+    for key, own in rows.groupby("key")["set_id"]:
+        sets, part = set(own), found[found.key == key]
+        assert set(part.set_id) == (sets if len(sets) > 1 else set())
+        assert (part.leader <= part.set_id).all()
+        # Every set but the smallest hangs under a smaller one.
+        assert set(part[part.leader < part.set_id].set_id) == sets - {min(sets)}
+    assert sum(map(len, shingle_join._shared_buckets(iter([]), most))) == 0
+
+
 def test_merged_transforms_find_all_repeated_strings():
     draw = random.Random(5)
     base = bytes(draw.choices(b"ab", k=1200))
