@@ -26,8 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    first = shingle_join.similar_texts(docs).where("component_id = doc_id").select("doc_id").distinct()
+    """The document with the smallest id of each group of texts that share four fifths of their five-word shingles."""
+    first = shingle_join.similar_texts(docs, size=5, percent=80).where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
 
 
