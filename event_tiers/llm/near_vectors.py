@@ -1,6 +1,8 @@
 """Links between near-equal vectors through an index of pivot permutations.
 
 A vector is described by its nearest reference points (pivots), nearest first.
+No two pivots link with each other, so a dense group has few of them, however
+large it is, and its members name the same ones.
 Every pivot has an inverted list of the vectors that name it.  Two vectors that
 meet in a list and share enough pivots are candidates; their cosine in double
 precision decides.  A pair is judged only in the list of its first shared pivot.
@@ -39,15 +41,26 @@ def fit(left: np.ndarray, width: int) -> np.ndarray:
     return np.pad(left[:, :width], ((0, 0), (0, max(0, width - left.shape[1]))))
 
 
+def apart(points: np.ndarray, cosine: float) -> np.ndarray:
+    """The ``points`` without those that link with an earlier one that is kept."""
+    free, kept = np.ones(len(points), bool), []
+    for i in range(len(points)):
+        if free[i]:
+            kept.append(i)
+            free &= points @ points[i] < cosine
+    return points[kept]
+
+
 def link_vectors(vectors: DataFrame, cosine: float = 0.9, named: int = 12, shared: int = 1) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
 
     Vectors link if their cosine is at least ``cosine``; a shorter vector counts
     as if it ended in zeros.  Vectors that are null, empty or zero or hold a null
     or non-finite number link with nothing.  Equal vectors are one entry of the
-    index.  ``named`` pivots describe a vector, of about four times the square
-    root of the number of different vectors and ``MOST_PIVOTS`` at most; pairs
-    that share fewer than ``shared`` of them are not looked at.
+    index.  ``named`` pivots describe a vector; they are what :func:`apart` leaves
+    of about four times the square root of the number of different vectors,
+    ``MOST_PIVOTS`` at most.  Pairs that share fewer than ``shared`` of them are
+    not looked at.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf)
@@ -63,10 +76,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, named: int = 12, share
     n = nodes.count()
     pivots = min(MOST_PIVOTS, max(named, 4 * math.isqrt(n)))
     points = [bytes(r["vector"]) for r in nodes.orderBy(F.xxhash64("node"), "node").select("vector").limit(pivots).collect()]
-    shared_points = nodes.sparkSession.sparkContext.broadcast(points)
+    shared_points = nodes.sparkSession.sparkContext.broadcast(apart(unit(points), cosine))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        references = unit(shared_points.value)
+        references = shared_points.value
         for batch in batches:
             near = fit(unit(list(batch["vector"])), references.shape[1]) @ references.T
             own = np.argsort(-near, axis=1, kind="stable")[:, :named]
@@ -89,6 +102,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, named: int = 12, share
         names = np.zeros((len(rows), int(max(p[-1] for p in rows["pivots"])) + 1), np.float32)
         for i, own in enumerate(rows["pivots"]):
             names[i, own] = 1
+        if names[:, :pivot].all(axis=0).any():  # an earlier list has all pairs
+            return pd.DataFrame({"node": [], "peer": [], "links": []}, dtype=np.int64)
         linked = units @ units.T >= cosine
         linked &= names[:, :pivot] @ names[:, :pivot].T == 0  # else an earlier list has the pair
         if shared > 1:

@@ -215,6 +215,18 @@ def test_vector_links(spark):
     assert near_vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vector_links_inside_a_large_dense_group(spark):
+    draw = np.random.default_rng(3)
+    center = draw.normal(size=64)
+    dense = center / np.linalg.norm(center) + 0.034 * draw.normal(size=(3000, 64))  # pair cosine about 0.93
+    points = np.vstack((dense, draw.normal(size=(6000, 64))))
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(points)), "embedding": points.tolist()}))
+    found = near_vectors.link_vectors(frame).toPandas().set_index("vec_id").sort_index()
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert (found.n_links <= want).all() and found.n_links.sum() >= 0.98 * want.sum(), found.n_links.sum() / want.sum()
+
+
 def test_benchmark_items_are_found_in_documents(spark):
     items = [prose(i, 30 + i, 5000) for i in range(6)]
     changed = items[5].split()
