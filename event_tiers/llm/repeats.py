@@ -7,6 +7,8 @@ are parts: all windows of a part contain its core, so equal windows lie in parts
 with equal cores.  Cores are counted by Spark.  Parts that are repeated as a
 whole need no further look; parts that only share their core are compared by
 merged Burrows-Wheeler transforms (:mod:`.bwt`), a few megabytes at a time.
+Where very many different parts share a core, Spark counts their single windows
+instead, so no task holds a passage as often as it occurs.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from event_tiers.llm.bwt import Hashes, repeated_starts
@@ -25,8 +27,8 @@ from event_tiers.llm.words import chunks, mix
 LENGTH = 400
 GRAM = 32
 PART = 184
-#: Cores with more different parts are split: their windows are compared in groups of FINE.
-HOT, FINE = 2000, 4
+#: Of cores with more different parts, the windows are counted one by one.
+HOT = 2000
 BATCH_BYTES = 4 << 20
 PLACE = np.uint64((1 << 27) - 1)
 
@@ -42,7 +44,7 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def parts(texts: list[bytes], part: int = PART) -> tuple[np.ndarray, ...]:
+def parts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """text number, first and last window start in it, core hash and content hash of every part."""
     sizes = np.array([len(x) for x in texts])
     begins = np.cumsum(sizes) - sizes
@@ -59,12 +61,12 @@ def parts(texts: list[bytes], part: int = PART) -> tuple[np.ndarray, ...]:
     start, anchor, text = start[inside], anchor[inside], text[inside]
     if not len(start):
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    offset = (anchor - start) // part
+    offset = (anchor - start) // PART
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
     first, last = start[new], start[np.append(new[1:], len(start)) - 1]
     anchor, offset, text = anchor[new], offset[new], text[new]
-    core = anchor - offset * part  # the latest start that a window of this part can have
-    key = mix(hashes.of(core, core + LENGTH - part + 1) + offset.astype(np.uint64))
+    core = anchor - offset * PART  # the latest start that a window of this part can have
+    key = mix(hashes.of(core, core + LENGTH - PART + 1) + offset.astype(np.uint64))
     whole = mix(hashes.of(first, last + LENGTH) + ((anchor - first) * 4096 + last - first).astype(np.uint64))
     return text, first - begins[text], last - begins[text], key.view(np.int64), whole.view(np.int64)
 
@@ -106,16 +108,16 @@ def removable(docs: DataFrame) -> DataFrame:
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["parts"]):
-                data, rows = text.encode("utf-8"), []
-                for p in own:
-                    if p["compare"] and not p["hot"]:
-                        rows.append((doc_id, p["core"], p["first"], data[p["first"] : p["last"] + LENGTH]))
-                    elif p["compare"]:
-                        piece = data[p["first"] : p["last"] + LENGTH]
-                        _, first, last, key, _ = parts([piece], FINE)
-                        rows += [(doc_id, k, p["first"] + a, piece[a : b + LENGTH]) for a, b, k in zip(first, last, key)]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["doc_id", "core", "first", "piece"])
+                data = text.encode("utf-8")
+                rows = [(doc_id, p["core"], p["first"], data[p["first"] : p["last"] + LENGTH]) for p in own]
+                yield pd.DataFrame(rows, columns=["doc_id", "core", "first", "piece"])
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["parts"]):
+                start = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in own])
+                window = Hashes(np.frombuffer(text.encode("utf-8"), np.uint8)).of(start, start + LENGTH)
+                yield pd.DataFrame({"doc_id": doc_id, "start": start, "window": window.view(np.int64)})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Pieces arrive sorted by core; whole cores are compared together."""
@@ -130,13 +132,22 @@ def removable(docs: DataFrame) -> DataFrame:
         if rows:
             yield _spans(rows)
 
-    pieces = suspects.select("doc_id", "text", F.filter("parts", lambda p: p["compare"]).alias("parts"))
-    pieces = pieces.mapInPandas(pick, "doc_id long, core long, first int, piece binary").repartition("core").sortWithinPartitions("core")
+    def compared(hot: bool) -> DataFrame:
+        own = F.filter("parts", lambda p: p["compare"] & (p["hot"] == hot))
+        return suspects.select("doc_id", "text", own.alias("parts")).where(F.size("parts") > 0)
+
+    pieces = compared(False).mapInPandas(pick, "doc_id long, core long, first int, piece binary").repartition("core").sortWithinPartitions("core")
     spans = pieces.mapInPandas(compare, "doc_id long, start int, stop int")
     spans = spans.union(
         suspects.select("doc_id", F.explode(F.filter("parts", lambda p: p["repeated"])).alias("p"))
         .select("doc_id", F.col("p.first"), F.col("p.last") + LENGTH)
     )
+    single = stored(compared(True).mapInPandas(windows, "doc_id long, start int, window long"), "repeat-windows")
+    again = single.groupBy("window").count().where("count > 1").select("window")
+    # Neighbouring starts keep the same distance to their rank.
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
+    runs = single.join(again, "window").withColumn("run", run).groupBy("doc_id", "run")
+    spans = spans.union(runs.agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("stop")).drop("run"))
     spans = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     joined = F.aggregate("spans", F.expr("cast(array() as array<struct<start:int,stop:int>>)"), _extend)
     return suspects.join(spans, "doc_id").select("doc_id", F.encode("text", "UTF-8").alias("data"), joined.alias("spans"))

@@ -196,6 +196,22 @@ def test_repeated_passages_are_removed_everywhere(spark, monkeypatch, hot):
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_passage_in_many_documents_is_not_compared_copy_by_copy(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT", 20)
+    compared = repeats._spans
+
+    def bounded(rows):
+        assert max(Counter(core for _, core, _, _ in rows).values()) <= 20
+        return compared(rows)
+
+    monkeypatch.setattr(repeats, "_spans", bounded)
+    passage = "\n" + prose(99, 300) + "\n"
+    texts = [prose(i, 120, 5000) + passage + prose(i + 500, 120, 5000) for i in range(120)]
+    rows = repeats.remove_repeats(documents(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    assert all(r.n_spans == 1 and len(passage) <= r.n_removed < len(passage) + 12 for r in rows)
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(2)
     points = [p + 0.25 * draw.normal(size=16) for p in draw.normal(size=(30, 16)) for _ in range(12)]
