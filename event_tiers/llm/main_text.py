@@ -6,7 +6,7 @@ children have the largest sum of densities holds the article.  Beside the path
 from it up to ``body``, other subtrees are kept if they are at least as dense
 as the sparsest element of that path, which brings back the further parts of a
 split article.  Navigation, forms, adverts, comments and the like are cut
-before the densities are computed.
+before the densities are computed, unless they turn out to wrap the article.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup td th time tt u var wbr".split()
 )
-#: Elements that never hold an article's text.
+#: Elements that rarely hold an article's text.
 ASIDE = frozenset("nav footer aside form button menu dialog object head".split())
 #: Words in class, id or role that mark such elements whatever their tag.
 ASIDE_WORDS = frozenset(
@@ -42,6 +42,10 @@ ASIDE_WORDS = frozenset(
     "discussion footer form menu modal nav navbar navigation newsletter notice popup promo promoted related replies share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: What marks an aside: its tag, a name of its own ("sidebar") or a part of a name ("has-sidebar"), which proves little.
+#: With more than that share of the page's text, and ``LEAST`` characters, it is a wrapper.
+BY_TAG, BY_NAME, BY_PART = 1.0, 0.9, 0.5
+LEAST = 200
 #: An open element on the left ends where one of those on the right begins.
 ENDS = {
     "p": frozenset(
@@ -62,12 +66,17 @@ SCOPES = frozenset("table ul ol dl article section div body html blockquote main
 class Node:
     """An element: its parts are texts and further elements in page order."""
 
-    __slots__ = ("tag", "parts", "parent", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = (
+        "tag", "parts", "parent", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total", "plain", "free", "story", "main", "remark"
+    )
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool = False):
+    def __init__(self, tag: str, parent: Node | None, aside: float = 0.0):
         self.tag, self.parent, self.aside, self.parts = tag, parent, aside, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.plain = self.free = self.story = 0  # characters outside links: all, those outside asides, those in articles
+        self.main = tag == "main"
+        self.remark = False  # an article element that holds a comment, a teaser or the like
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
@@ -88,13 +97,15 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             here.parts.append(" ")
         elif tag not in VOID and tag != "html":
             here = _implied(here, tag)
-            node = Node(tag, here, _is_aside(tag, m[4], here))
+            node = Node(tag, here, _aside(tag, m[4], here))
+            node.remark = tag == "article" and _named(m[4]) == BY_NAME
             here.parts.append(node)
             nodes.append(node)
             if not m[4].endswith("/"):
                 here = node
     if at < len(html):
         here.parts.append(unescape(html[at:]))
+    _keep_wrappers(root, nodes)
     return root, nodes
 
 
@@ -119,17 +130,57 @@ def _implied(here: Node, tag: str) -> Node:
     return out
 
 
-def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
+def _aside(tag: str, attributes: str, parent: Node) -> float:
+    """How surely the element is an aside, 0 if nothing marks it as one."""
     if tag in ASIDE:
-        return True
+        return BY_PART if tag in ("form", "head") else BY_TAG  # both can span the page
     if tag == "header":  # a page's header; that of an article holds its title
         while parent is not None and parent.tag not in ("article", "main"):
             parent = parent.parent
-        return parent is None
-    if not attributes or tag in ("body", "main", "article"):
-        return False
-    words = {w.lower() for m in HINTS.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
-    return not words.isdisjoint(ASIDE_WORDS)
+        return BY_TAG if parent is None else 0.0
+    return 0.0 if tag in ("body", "main", "article") else _named(attributes)
+
+
+def _named(attributes: str) -> float:
+    """How surely class, id or role name an aside."""
+    if not attributes:
+        return 0.0
+    names = " ".join(m[1] or m[2] or m[3] or "" for m in HINTS.finditer(attributes))
+    if ASIDE_WORDS.isdisjoint(w.lower() for w in WORD.findall(names)):
+        return 0.0
+    return BY_PART if ASIDE_WORDS.isdisjoint(names.lower().split()) else BY_NAME
+
+
+def _keep_wrappers(root: Node, nodes: list[Node]) -> None:
+    """Elements marked as asides are none if they hold the page's main element, its articles or most of its text."""
+    for node in reversed(nodes):
+        own = sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        node.plain += own
+        node.free += own
+        if node.tag == "article" and not node.remark:
+            node.story = node.plain
+        if (up := node.parent) is not None and node.tag != "a":
+            up.plain += node.plain
+            up.main |= node.main
+            if not node.aside:
+                up.free += node.free
+            if node.aside < BY_NAME:  # comments and teasers can be articles too
+                up.story += node.story
+    free, hidden = root.free, set()
+    for node in nodes:
+        if node.parent in hidden:
+            hidden.add(node)
+        elif node.aside:
+            articles = node.story > (root.story - node.story if node.aside < BY_NAME else root.story)
+            if node.main or (articles and node.aside < BY_NAME):
+                share = 0.0
+            else:
+                share = BY_PART if articles else node.aside
+            if node.plain > share * (node.plain + free) and (node.main or articles or node.plain >= LEAST):
+                node.aside = 0.0
+                free += node.free
+            else:
+                hidden.add(node)
 
 
 def measure(root: Node, nodes: list[Node]) -> None:

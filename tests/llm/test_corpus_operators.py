@@ -80,6 +80,30 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [main_text.main_text(x) for x in (None, "", "<div>", "<a", "plain")] == ["", "", "", "", "plain"]
 
 
+# Story and readers' remarks are made up for the tests.
+STORY = "".join(f"<p>Paragraph {i} of a story that is long enough to count as the text of this page.</p>" for i in range(6))
+LINES = "\n".join(f"Paragraph {i} of a story that is long enough to count as the text of this page." for i in range(6))
+REMARKS = "".join(f"<article class=comment><p>Reader {i} writes a remark on all of this, and it is rather long.</p></article>" for i in range(9))
+
+
+@pytest.mark.parametrize("page", [
+    f"<form id=aspnetForm><nav><a href=/>Home</a></nav><div>{STORY}</div><footer>Site</footer></form>",
+    f"<div class='has-sidebar'><div>{STORY}</div><div class=sidebar><p>More of this site</p></div></div>",
+    f"<div class='post comments-open'><article>{STORY}</article><section id=comments>{REMARKS}</section></div>",
+    f"<form><div class='page has-sidebar'><main>{STORY}</main></div></form><div><p>{'Some other words. ' * 60}</p></div>",
+    f"<div class=widget><div>{STORY}</div></div>",
+])
+def test_main_text_inside_a_wrapper_named_like_an_aside(page):
+    assert LINES in main_text.main_text(f"<html><body>{page}</body></html>")
+    assert "Reader" not in main_text.main_text(page) and "this site" not in main_text.main_text(page)
+
+
+def test_main_text_leaves_out_longer_comments_and_teasers():
+    teaser = "<div class=sidebar><article><p>A teaser for another story on this site.</p></article></div>"
+    for page in (f"<div>{STORY}</div><div id=comments>{REMARKS}</div>{teaser}", f"<article>{STORY}</article><div id=comments>{REMARKS}</div>{teaser}"):
+        assert main_text.main_text(f"<html><body>{page}</body></html>") == LINES
+
+
 def test_byte_pairs_equal_the_reference_encoder(spark):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
