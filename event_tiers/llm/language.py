@@ -71,13 +71,14 @@ def cluster(points: np.ndarray, k: int, rounds: int = 8) -> tuple[np.ndarray, np
 
 
 def fit(labelled: DataFrame, per_language: int = 400, centroids: int = 3, slack: float = 0.5) -> Model:
-    """Learn from ``labelled`` (doc_id, text, lang); rows with a null text or language are left out.
+    """Learn from ``labelled`` (doc_id, text, lang); rows without a language or a letter in the text are left out.
 
-    Document frequencies come from all rows, centroids from about ``per_language``
+    Document frequencies come from all others, centroids from about ``per_language``
     rows of each language, picked by a hash of their id.  A centroid rejects what
     lies below ``slack`` times the cosine that 99 in 100 sampled texts reach.
     """
-    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+    labelled = labelled.where(F.col("text").rlike(LETTER.pattern) & F.col("lang").isNotNull())
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         df, totals = np.zeros(FEATURES, np.int64), {}

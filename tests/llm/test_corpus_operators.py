@@ -131,6 +131,20 @@ def test_language_by_nearest_centroid(spark):
     assert {r.lang_pred for r in language.identify(documents(spark, tests), none).collect()} == {"und"}
 
 
+def test_blank_labelled_texts_do_not_loosen_a_language(spark):
+    words = {"aa": ["the", "and", "with", "house"], "bb": ["der", "und", "mit", "haus"]}
+    draw = random.Random(3)
+    rows = [(" ".join(draw.choices(words[lang], k=30)), lang) for _ in range(80) for lang in words]
+    schema = "doc_id long, text string, lang string"
+    clean = language.fit(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema))
+    rows += [(t, lang) for t in ("", " \n", "12 !", "\u2192 \u2014") * 3 for lang in (*words, "cc")]
+    model = language.fit(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema))
+    assert model.languages == clean.languages and (model.limits > 0).all()
+    assert np.allclose(np.linalg.norm(model.centroids, axis=1), 1, atol=1e-3)
+    found = language.identify(documents(spark, ["the house and the house", "\u044d\u0442\u043e \u0442\u0435\u043a\u0441\u0442 the"]), model)
+    assert [r.rejected for r in found.orderBy("doc_id").collect()] == [False, True]
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     texts = [prose(i, 80) if i % 2 else prose(i, 80).upper() + "!!" for i in range(200)] + ODD
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(203, None)], "doc_id long, quality int")
