@@ -2,12 +2,15 @@
 
 import os
 import time
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from event_tiers.operators.windows import window_counts
 from event_tiers.schemas import ENVELOPE, SILVER
 from event_tiers.sources.tables import read_table
+from event_tiers.streaming import dedup
 from event_tiers.streaming.bronze import bronze_writer
 from event_tiers.streaming.dedup import first_within_memory
 from event_tiers.streaming.gold import gold_writer, serve_gold
@@ -73,6 +76,28 @@ def test_bounded_memory_forgets_expired_ids(spark, scratch):
     assert sorted((r["event_id"], r["offset"]) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("a", 0), ("a", 4), ("b", 3)]
 
 
+def test_a_common_id_takes_no_more_memory_than_its_deliveries(spark, scratch, monkeypatch):
+    """However many copies arrive, no more than two batches' firsts are held at once."""
+    concat = pd.concat
+
+    def bounded(parts):
+        parts = list(parts)
+        assert sum(map(len, parts)) <= 200
+        return concat(parts)
+
+    monkeypatch.setattr(dedup, "pd", SimpleNamespace(DataFrame=pd.DataFrame, Timedelta=pd.Timedelta, Timestamp=pd.Timestamp, isna=pd.isna, concat=bounded))
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id"))
+    rows = spark.range(2000).select(
+        F.lit("").alias("event_id"), at.alias("broker_time"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        at.alias("timestamp"), F.lit(None).cast("timestamp").alias("cutoff"),
+    )
+    rows.repartition(4).write.parquet(f"{scratch}/log")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/log")
+    found = first_within_memory(stream, F.floor(F.col("offset") / 1000))
+    run_available_now(found.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck"))
+    assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect()] == [0]
+
+
 def test_bronze_replay_lands_each_position_once(spark, scratch):
     rows = [(payload("x", 1), 0, 1, 1), (payload("x", 1), 0, 1, 1), (payload("y", 2), 1, 5, 2)]
     messages(spark, rows).write.parquet(f"{scratch}/log")
