@@ -12,13 +12,16 @@ from event_tiers.llm import (
     byte_pairs,
     byte_shards,
     language,
+    lexical_search,
     main_text,
+    mixing,
     near_vectors,
     quality,
     repeats,
     shingle_join,
     url_rules,
 )
+from event_tiers.operators.ordering import sequence_numbers
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -118,3 +121,26 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark, with the items."""
     return benchmark_leaks.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of every document.
+
+    Sources in the order of their names weigh 3, 1 and 2 in turn.  Documents
+    labelled good are twice as likely as unlabelled ones to fill the last pass
+    over a source, poor ones half as likely.
+    """
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sized = sized.join(labels, "doc_id", "left").withColumn("weight", weight)
+    sources = sequence_numbers(docs.select("source", F.col("source").isNull().alias("unnamed")).distinct(), ("unnamed", "source"))
+    turn = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.pmod(F.col("seq") - 1, F.lit(3)) + 1).cast("int"))
+    mixed = mixing.mix_sources(sized, sources.select("source", turn.alias("source_weight")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each item of the benchmark."""
+    return lexical_search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
