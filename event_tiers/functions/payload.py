@@ -26,22 +26,30 @@ def as_text(col: str | Column) -> Column:
 #: Whole seconds beyond this do not fit a timestamp.
 LAST_SECOND = 9_223_372_036_854
 STRICT = {"allowSingleQuotes": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+#: Further ISO-8601 times with an offset: without seconds, with finer fractions, with offsets like +0100 and +01.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
+ANY_OBJECT = T.StructType([T.StructField("event_id", T.StringType())])
 
 
 def read_object(text: Column, schema: T.StructType) -> Column:
     """The fields of ``schema`` if ``text`` is valid UTF-8 holding exactly one JSON object, else null.
 
     ``from_json`` stops after the first value, so the text is read as the only
-    element of an array: anything before or after the object then shows.
+    element of an array: anything before or after the object then shows, unless
+    the text closes the array itself.  So a text with a ``]`` must also be
+    readable as the only field of an object.
     """
     wrapped = F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.concat(F.lit("["), text, F.lit("]")))
     read = F.from_json(wrapped, T.ArrayType(schema), STRICT)
-    return F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), T.StructType([T.StructField("v", ANY_OBJECT)]), STRICT)
+    alone = ~F.contains(text, F.lit("]")) | inside["v"].isNotNull()
+    return F.transform(F.array(read), lambda found: F.when((F.size(found) == 1) & alone, found[0]))[0]
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 holding one JSON object, false otherwise (never null)."""
-    return read_object(text, T.StructType([T.StructField("event_id", T.StringType())])).isNotNull()
+    return read_object(text, ANY_OBJECT).isNotNull()
 
 
 def parse_payload(value: str | Column, schema: T.StructType = PAYLOAD) -> Column:
@@ -56,7 +64,13 @@ def parse_payload(value: str | Column, schema: T.StructType = PAYLOAD) -> Column
         return parsed
     seconds = F.get_json_object(text, "$.timestamp").try_cast("decimal(38,0)")
     too_far = F.coalesce(text.rlike("[0-9]{13}") & (F.abs(seconds) > LAST_SECOND), F.lit(False))
-    fit = lambda p: F.when(too_far & p.isNotNull(), p.withField("timestamp", F.lit(None).cast("timestamp"))).otherwise(p)
+    raw = F.get_json_object(text, "$.timestamp")
+    other_form = F.when(raw.rlike(ISO_TIME), F.try_to_timestamp(raw, F.lit(ISO_FORMAT)))
+    fit = lambda p: (
+        F.when(too_far & p.isNotNull(), p.withField("timestamp", F.lit(None).cast("timestamp")))
+        .when(p.isNotNull() & p["timestamp"].isNull(), p.withField("timestamp", other_form))
+        .otherwise(p)
+    )
     return F.transform(F.array(parsed), fit)[0]
 
 

@@ -15,7 +15,10 @@ def plan_text(df) -> str:
 
 def test_payload_is_parsed_once_per_row(spark, sf_dir):
     for job in (log_reports.required_fields_filter, log_reports.dedup_events_batch, log_reports.batch_window_counts):
-        assert plan_text(job(spark, sf_dir)).count("from_json(") == 1
+        plan = plan_text(job(spark, sf_dir))
+        # One typed read, and one for texts with a closing bracket that checks for text after the object.
+        assert plan.count("from_json(ArrayType") == 1
+        assert plan.count("from_json(") == 2
 
 
 def test_scan_reads_only_needed_columns_and_pushes_the_topic(spark, sf_dir):
