@@ -40,6 +40,9 @@ GOLD = T.StructType(
 )
 GOLD_HISTORY = T.StructType(list(GOLD.fields) + [T.StructField("batch_id", T.LongType())])
 
+# Gold kept up to date by changes: each row also tells the count that it replaces.
+GOLD_CHANGES = T.StructType([*GOLD.fields, T.StructField("previous_count", T.LongType()), T.StructField("batch_id", T.LongType())])
+
 # Gold history written by several counting queries.
 WINDOW_SNAPSHOTS = T.StructType(
     [

@@ -39,6 +39,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_run_dirs: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/event-tiers/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/event-tiers/{job}/{uuid.uuid4().hex}"
+    _run_dirs.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """True for paths inside a folder that :func:`new_run_dir` made in this process."""
+    return any(path.startswith(f"{folder}/") for folder in _run_dirs) and "/../" not in path
