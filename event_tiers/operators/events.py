@@ -7,7 +7,7 @@ so a hot id is reduced inside each task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,16 +72,19 @@ def first_delivery(
     events: DataFrame,
     key: str = "event_id",
     order: tuple[str, ...] = ("broker_time", "partition", "offset"),
+    **aggregates: Column,
 ) -> DataFrame:
     """One row per ``key``: the copy earliest by ``order`` wins.
 
     The minimum of a struct led by the ordering columns picks the winner
     deterministically; it aggregates partially before the shuffle, so repeated
     ids shrink to one row per task.  All null keys form one group.
+    ``aggregates`` over all copies of a key replace the columns of these names.
     """
-    others = [c for c in events.columns if c != key and c not in order]
+    others = [c for c in events.columns if c != key and c not in order and c not in aggregates]
     best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others]))
-    return events.groupBy(key).agg(best.alias("_w")).select(key, "_w.*")
+    more = [value.alias(name) for name, value in aggregates.items()]
+    return events.groupBy(key).agg(best.alias("_w"), *more).select(key, "_w.*", *aggregates)
 
 
 def first_delivered_events(messages: DataFrame) -> DataFrame:

@@ -18,6 +18,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """State of streams started from now on lives in RocksDB and only its changes go to the checkpoint.
+
+    Memory then stays flat however many ids a stream has seen.  A stream that
+    has a checkpoint already keeps the kind of store it started with.
+    """
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 

@@ -11,11 +11,11 @@ from event_tiers.operators.windows import window_counts
 from event_tiers.schemas import ENVELOPE, SILVER
 from event_tiers.sources.tables import read_table
 from event_tiers.streaming import dedup
-from event_tiers.streaming.bronze import bronze_writer
+from event_tiers.streaming.bronze import bronze_writer, reached
 from event_tiers.streaming.dedup import first_within_memory
 from event_tiers.streaming.gold import gold_writer, serve_gold
 from event_tiers.streaming.runner import run_available_now
-from event_tiers.streaming.silver import dedup_writer
+from event_tiers.streaming.silver import dedup_writer, silver_writer
 from tests.helpers import messages, payload
 
 # The watermark scenario: key@minute, delivered as five micro-batches.
@@ -108,6 +108,25 @@ def test_bronze_replay_lands_each_position_once(spark, scratch):
     assert sorted((r["partition"], r["offset"]) for r in landed.collect()) == [(0, 1), (1, 5)]
 
 
+def test_bronze_looks_up_only_what_a_batch_can_hold_already(spark):
+    """One partition far behind the others does not make the look-up read all of theirs."""
+    rows = lambda positions: messages(spark, [(b"x", p, o, 0) for p, o in positions])
+    stored = rows([(p, o) for p in range(3) for o in range(100)])
+    near = reached(rows([(0, 3), (1, 98), (1, 99), (2, 99)]))
+    assert stored.where(near).groupBy("partition").count().orderBy("partition").collect() == [(0, 97), (1, 2), (2, 1)]
+    many = reached(rows([(p, p % 7) for p in range(200)]), groups=4)
+    assert str(many).count("OR") <= 3 and rows([(150, 9)]).where(many).count() == 1
+    assert reached(rows([(0, 0)]).limit(0)) is None
+
+
+def test_silver_state_lives_on_disk(spark, scratch):
+    write_batches(spark, f"{scratch}/log")
+    stream = spark.readStream.schema(ENVELOPE).parquet(f"{scratch}/log/*")
+    query = run_available_now(silver_writer(spark, stream, f"{scratch}/silver", f"{scratch}/ck"))
+    metrics = query.recentProgress[0]["stateOperators"]
+    assert metrics and all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in metrics)
+
+
 def test_gold_update_mode_serves_latest_counts(spark, scratch):
     import datetime as dt
 
@@ -136,8 +155,6 @@ def test_window_edges(spark):
 
 
 def test_silver_keeps_each_id_once_over_many_batches(spark, scratch):
-    from event_tiers.streaming.silver import silver_writer
-
     extra = [[("z", 1500)], [("z", 1501)], [("b", 1502)]]
     offset = 0
     for i, batch in enumerate(BATCHES + extra):
