@@ -175,3 +175,19 @@ def user_retention(events: DataFrame) -> DataFrame:
     return counts.select(
         "cohort_date", "day_number", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention")
     )
+
+
+def daily_user_sketches(stored: DataFrame, log_size: int = 14) -> DataFrame:
+    """One small sketch of the users of each date; its estimates are off by about 1% at most."""
+    users = stored.where("user_id is not null").groupBy("event_date")
+    return users.agg(F.hll_sketch_agg("user_id", F.lit(log_size)).alias("users"))
+
+
+def rolling_active_users(sketches: DataFrame) -> DataFrame:
+    """Users active on each date and in the 7 and 30 days that end on it, from daily sketches alone."""
+    dates = sketches.select("event_date")
+    spread = sketches.select("users", F.posexplode(F.sequence("event_date", F.date_add("event_date", 29))).alias("age", "event_date"))
+    within = lambda days: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("users")))).cast("double")
+    return spread.join(dates, "event_date", "left_semi").groupBy("event_date").agg(
+        within(1).alias("users_1d"), within(7).alias("users_7d"), within(30).alias("users_30d")
+    )

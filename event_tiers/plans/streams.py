@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from event_tiers.operators import activity, events, log
 from event_tiers.operators.publish import to_messages
+from event_tiers.operators.windows import roll_up_history
 from event_tiers.plans.tables import load, table_path
 from event_tiers.schemas import (
     QUARANTINE,
@@ -163,6 +164,23 @@ def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/daily_metrics")
 
 
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users per date, merged from one stored sketch a date."""
+    use_utc(spark)
+    path = f"{new_run_dir(spark, 'user_sketches')}/sketches"
+    append(activity.daily_user_sketches(load(spark, tables_dir, "stored_events")), path)
+    return activity.rolling_active_users(spark.read.schema("event_date date, users binary").parquet(path))
+
+
+def gold_history_rollup(spark: SparkSession, tables_dir: str, keep: int = 10) -> DataFrame:
+    """The Gold history written anew with one base per counting query below its latest batches."""
+    use_utc(spark)
+    path = f"{new_run_dir(spark, 'gold_rollup')}/gold"
+    rolled = roll_up_history(load(spark, tables_dir, "window_snapshots"), keep)
+    append(rolled, path)
+    return spark.read.schema(rolled.schema).parquet(path)
+
+
 def publish_events_as_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events written as messages to a message folder (key, value, topic), read back."""
     use_utc(spark)
