@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from event_tiers.functions.payload import as_text, event_date
+from event_tiers.functions.payload import as_text, event_date, raw_fields
 from event_tiers.operators.events import first_delivery, parse_messages, require_fields, valid_events
 from event_tiers.schemas import PAYLOAD, SILVER_COLUMNS
 
@@ -38,6 +38,21 @@ def earliest_event(rows: DataFrame) -> DataFrame:
     return rows.groupBy("event_id").agg(first.alias("e")).select("event_id", "e.*").select(*SILVER_COLUMNS)
 
 
+def latest_event(messages: DataFrame) -> DataFrame:
+    """One Silver row per id with a plausible time: what its latest delivery says."""
+    rows = valid_events(messages).where("timestamp >= '2000-01-01' and timestamp < '2100-01-01'")
+    last = F.max(F.struct("broker_time", "partition", "offset", "user_id", "event_type", "timestamp", "event_date"))
+    return rows.groupBy("event_id").agg(last.alias("e")).select("event_id", "e.*").select(*SILVER_COLUMNS)
+
+
+def of_user(messages: DataFrame, user_id: int) -> DataFrame:
+    """The log rows with ``named``: true if their key or payload names the user, false if they name nobody, else null."""
+    user = raw_fields("value", ["user_id"])
+    key = as_text("key")
+    named = F.when((key == str(user_id)) | (user["user_id"] == str(user_id)), True)
+    return messages.withColumn("named", named.when(key.isNull() & user.isNotNull() & user["user_id"].isNull(), False))
+
+
 def late_known_fields(messages: DataFrame) -> DataFrame:
     """event_id, event_date and the fields of newer producers, from the first delivery of each valid event."""
     rows = valid_events(messages, WIDE_PAYLOAD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from event_tiers.operators import audit, delays, events, log, quality
+from event_tiers.operators import audit, delays, events, log, payload_types, quality
 from event_tiers.plans.tables import load
 from event_tiers.schemas import USER_EVENTS_TOPIC
 
@@ -153,3 +153,8 @@ def silver_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 def event_time_skew_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker time less event time per log partition and broker hour, to spot bad clocks."""
     return delays.event_time_skew(messages(spark, tables_dir))
+
+
+def payload_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker day, the JSON types of every payload field, nested ones included."""
+    return payload_types.payload_field_types(load(spark, tables_dir, "messages"))

@@ -39,10 +39,10 @@ def test_late_events_are_kept_and_missing_ones_recovered(spark, scratch):
     assert {r["outcome"] for r in again.collect()} == {"duplicate"}
 
 
-def test_a_rolled_up_history_serves_the_same_counts(spark, small_dir):
-    history = load(spark, small_dir, "window_snapshots")
+def test_a_rolled_up_history_serves_the_same_counts(spark, sf_dir):
+    history = load(spark, sf_dir, "window_snapshots")
     counts = lambda rows: sorted(map(str, windows.latest_per_key(rows).select("query_id", "window_start", "event_type", "event_count").collect()))
-    once = streams.gold_history_rollup(spark, small_dir)
+    once = streams.gold_history_rollup(spark, sf_dir)
     assert counts(once) == counts(history) and once.count() < history.count()
     twice = windows.roll_up_history(once.drop("is_base"))
     assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))

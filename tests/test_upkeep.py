@@ -12,6 +12,7 @@ from event_tiers.schemas import ENVELOPE, QUARANTINE, SILVER
 from event_tiers.session import new_run_dir
 from event_tiers.sources.rewrite import NotOurTable, overwrite_partitions, remove_rows
 from event_tiers.sources.tables import append, insert_only_merge, read_table
+from event_tiers.streaming.gold import start_gold
 from event_tiers.streaming.silver import record_new_events
 from tests.helpers import messages, minute, payload
 
@@ -117,6 +118,37 @@ def test_a_replayed_batch_keeps_its_record_of_new_events(spark):
     assert read_table(spark, silver, SILVER).count() == 2
 
 
+def test_corrections_replace_what_is_stored_and_gold_follows(spark):
+    silver = silver_table(spark, [event("a", 1), event("a", DAY), event("b", 5, 9), event("b", 5, 9), event("c", 7), event("z", 3 * DAY)])
+    before, gold = files(silver), f"{new_run_dir(spark, 'test')}/gold"
+    start_gold(read_table(spark, silver, SILVER), gold)
+    log = [(payload("a", 2), 0, 0, 2), (payload("a", 15, "view"), 0, 1, 3), (payload("b", 5, user_id=None), 0, 2, 5), (payload("c", 7), 0, 3, 7), (payload("n", 8), 0, 4, 8)]
+    removed, added = upkeep.apply_corrections(spark, messages(spark, log), silver)
+    want = [event("a", 15, kind="view"), event("b", 5, None), event("c", 7), event("n", 8), event("z", 3 * DAY)]
+    assert rows_of(spark, silver) == sorted(map(str, spark.createDataFrame(want, SILVER).collect()))
+    changed = upkeep.follow_corrections(spark, removed, added, gold).collect()
+    found = {(str(r["window_start"])[8:16], r["event_type"]): (r["previous_count"], r["event_count"]) for r in changed}
+    assert found == {("01 00:00", "click"): (4, 3), ("01 00:10", "view"): (0, 1), ("02 00:00", "click"): (1, 0)}
+    assert {f for f in before if "2024-01-04" in f} <= files(silver)
+    after = files(silver)
+    removed, added = upkeep.apply_corrections(spark, messages(spark, log), silver)
+    assert removed.count() == added.count() == 0 and files(silver) == after
+
+
+def test_an_erased_user_is_gone_and_others_stay(spark):
+    bronze = f"{new_run_dir(spark, 'test')}/bronze"
+    # User 4 and the others are made up for the test.
+    log = [(payload("a", 1, user_id=4), 0, 0, 1), (payload("b", 1, user_id='"4"'), 0, 1, 1), (payload("s", 1, user_id=None), 0, 2, 1), (payload("c", 1, user_id=None), 0, 3, 1)]
+    log += [(payload("a", 1, user_id=5), 0, 4, 1), (b"4", 0, 5, 1), (payload("", 1, user_id=4), 0, 6, 1), (payload("", 1, user_id=None), 0, 7, 1)]
+    append(messages(spark, log).repartition(3, "offset"), bronze)
+    silver = silver_table(spark, [event("s", 0, 4), event("a", 0, None), event("a", DAY, 5), event("x", 0, None), event("y", 2 * DAY, 6)])
+    receipt = {(r["layer"], r["day"].day): (r["rows_before"], r["rows_erased"]) for r in upkeep.erase_user(spark, bronze, silver, 4).collect()}
+    assert receipt == {("bronze", 1): (8, 4), ("silver", 1): (3, 2), ("silver", 2): (1, 0), ("silver", 3): (1, 0)}
+    assert sorted(r["offset"] for r in read_table(spark, bronze, ENVELOPE).collect()) == [3, 4, 5, 7]
+    assert sorted(r["event_id"] for r in read_table(spark, silver, SILVER).collect()) == ["a", "x", "y"]
+    assert {r["rows_erased"] for r in upkeep.erase_user(spark, bronze, silver, 4).collect()} == {0}
+
+
 def test_tables_from_elsewhere_are_refused(spark, scratch):
     rows = spark.createDataFrame([event("a", 1)], SILVER)
     append(rows, f"{scratch}/silver", ("event_date",))
