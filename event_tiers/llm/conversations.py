@@ -204,20 +204,15 @@ def breaks(codes: np.ndarray) -> int:
 def stretch_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For every stretch of a conversation the states around it, and what is added after the last."""
     for batch in batches:
+        out = []
         for stretches in batch["stretches"]:
             steps = [tuple(tuple(map(tuple, row)) for row in np.reshape(s["costs"], (4, 4, 2)).tolist()) for s in stretches]
-            after = crossings([*steps, END], START, ASSISTANT)[:-1]
-            wrong = [s["breaks"] for s in stretches]
-            for i in range(1, len(stretches)):
-                wrong[i] += breaks(np.array([stretches[i - 1]["last"], stretches[i]["first"]]))
-            yield pd.DataFrame({
-                "stretch": [s["stretch"] for s in stretches],
-                "conversation": stretches[0]["stretch"],
-                "breaks": wrong,
-                "enter": [START, *after[:-1]],
-                "leave": after,
-                "added": [""] * (len(steps) - 1) + [ENDING[int(after[-1])][2]],
-            })
+            after = crossings([*steps, END], START, ASSISTANT)[:-1].tolist()
+            for i, (s, enter, leave) in enumerate(zip(stretches, [START, *after], after)):
+                wrong = s["breaks"] + (breaks(np.array([stretches[i - 1]["last"], s["first"]])) if i else 0)
+                added = ENDING[leave][2] if i == len(steps) - 1 else ""
+                out.append((s["stretch"], stretches[0]["stretch"], wrong, enter, leave, added))
+        yield pd.DataFrame(out, columns=["stretch", "conversation", "breaks", "enter", "leave", "added"])
 
 
 def stretch_edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
