@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from event_tiers.llm import lexical_search
@@ -63,9 +65,6 @@ def test_small_segments_and_blocks(spark):
     texts = [t.encode() for _, t in docs]
     queries = ["w1 w2 w40", "w7", "w1 w1 w3 w50 w51"]
     hashes, starts = lexical_search.term_hashes(texts)
-    import numpy as np
-    import pandas as pd
-
     asked = lexical_search.query_terms(pd.DataFrame({"item": range(3), "text": queries}))
     vocabulary = np.unique(asked["term"].to_numpy(np.uint64))
     n, words = len(docs), len(hashes)
