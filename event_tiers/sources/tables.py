@@ -137,6 +137,16 @@ def append(
     writer.save(path)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a micro-batch to a folder of its own, unless an earlier attempt finished it.  Nothing is removed.
+
+    The folder belongs to one checkpoint, whose replays bring the same rows.  An
+    attempt that broke off while it was committed can leave rows there twice.
+    """
+    if not table_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("append").parquet(path)
+
+
 def touched(batch: DataFrame, col: str) -> Column | None:
     """A condition on partition column ``col`` that holds for all its values in ``batch``; None for an empty batch.
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from event_tiers.operators.events import first_delivery, to_silver
 from event_tiers.schemas import SILVER
 from event_tiers.session import new_run_dir
-from event_tiers.sources.tables import insert_only_merge, read_table, table_exists
+from event_tiers.sources.tables import insert_only_merge, read_table, table_exists, write_once
 from event_tiers.streaming.runner import for_each_batch
 
 LATE = T.StructType(
@@ -39,7 +39,7 @@ def late_aware_writer(spark: SparkSession, events: DataFrame, silver_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*LATE.names).dropDuplicates(["partition", "offset"]).persist()
         late = F.coalesce(F.col("timestamp") <= F.col("cutoff"), F.lit(False))
-        batch.where(late).write.mode("overwrite").parquet(f"{late_path}/batch-{batch_id}")
+        write_once(batch.where(late), f"{late_path}/batch-{batch_id}")
         insert_only_merge(spark, to_silver(first_delivery(batch.where(~late))), silver_path, schema=SILVER)
         batch.unpersist()
 
@@ -52,7 +52,7 @@ def recover_late(spark: SparkSession, silver_path: str, late_path: str) -> DataF
     The first delivered message of such an id is 'recovered', all others are
     'duplicate'.  Called again, it inserts nothing and calls all duplicates.
     """
-    late = spark.read.schema(LATE).parquet(f"{late_path}/*")
+    late = spark.read.schema(LATE).parquet(f"{late_path}/*").dropDuplicates(["partition", "offset"])
     first = first_delivery(late)
     if table_exists(spark, silver_path):
         first = first.join(read_table(spark, silver_path, SILVER).select("event_id"), "event_id", "left_anti")
