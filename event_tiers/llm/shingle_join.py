@@ -6,8 +6,12 @@ follows from their sizes; spread over enough segments, these differences leave
 some segment equal, or one shingle apart.  So a set is looked up by the hash of
 each exact segment and, for the segments that tolerate one difference, also by
 the hashes with one shingle deleted (pigeonhole: ``exact + 2 * tolerant > H``).
-How many segments of either kind a size band gets is a matter of cost: more
-segments mean shorter ones, which unrelated texts share more often.
+
+Short segments are equal in many unrelated texts.  With ``spare`` more exact
+segments than the pigeonhole needs, at least ``spare + 1`` of them are equal in
+similar sets.  Each set leaves out its ``spare`` shortest ones, in an order that
+equal segments have in common, so the longest equal segment stays in both.
+How many segments of each kind a size band gets is a matter of expected cost.
 
 Copies count as one set from the start.  In the bucket of a key every set is
 compared with its leader, the smallest one so far; what these links do not connect yet is compared
@@ -21,19 +25,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from event_tiers.llm.components import components
 from event_tiers.llm.storage import stored
 from event_tiers.llm.words import chunks, mix, shingles, word_hashes
 
-#: Chance that a text's shingle also occurs in an unrelated one, and the cost of a
-#: comparison in keys; they steer the choice of segments and no result.
-SHARED, COMPARISON = 0.1, 10.0
+#: Chance that a text's shingle also occurs in an unrelated one, and the cost of a comparison in keys
+#: (a tenth, and one text in ten has a similar size); they steer the choice of segments and no result.
+SHARED, COMPARISON = 0.02, 0.01
+#: Exact segments beyond those that are looked up, as shares of these, from which the plan chooses.
+SPARE = (0.0, 0.1, 0.25, 0.5, 1.0, 2.0)
 SEEN = 1_000_000
 #: Rows of look-up keys that a task holds before it hands on what it can.
 BUFFER = 4_000_000
+#: Look-up keys that a task sends at once.
+KEYS_SENT = 500_000
 
 
 class Segments:
@@ -49,17 +57,30 @@ class Segments:
             self.bands.append(self.bands[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self.bands, size, side="right")) - 1
 
+    def apart(self, size: int, other: int) -> int:
+        """How many shingles at most only one of two similar sets has."""
+        return (size + other) * (100 - self.percent) // (100 + self.percent)
+
     def plan(self, band: int) -> tuple[int, int]:
-        """Exact and tolerant segments for pairs whose smaller set is in ``band``."""
+        """Exact and tolerant segments for pairs whose smaller set is in ``band``, by the least expected cost."""
         if band in self.plans:
             return self.plans[band]
-        largest = self.bands[band] * 100 // self.percent
-        apart = int(largest * (1 + 100 / self.percent) * (100 - self.percent) / (100 + self.percent) + 1e-9)
-        tolerant = np.arange((apart + 1) // 2 + 1)
-        exact = apart + 1 - 2 * tolerant
+        size = self.bands[band + 1] - 1
+        apart = self.apart(size, size * 100 // self.percent)
+        tolerant, spare = np.meshgrid(np.unique(np.linspace(0, (apart + 1) // 2, 9).astype(int)), SPARE)
+        looked_up = apart + 1 - 2 * tolerant
+        exact = looked_up + np.ceil(looked_up * spare).astype(int)
         length = self.bands[band] / (exact + tolerant)
-        cost = exact + tolerant * (1 + length) + COMPARISON * self.texts * (exact + tolerant) * SHARED**length
-        best = int(np.argmin(cost))
+        # Lengths of segments follow a Poisson distribution; the longest exact ones are looked up.
+        n = np.arange(64)
+        chance = np.exp(n * np.log(length)[..., None] - length[..., None] - np.cumsum(np.log(np.maximum(n, 1))))
+        longer = np.maximum(0, 1 - np.cumsum(chance, axis=-1))
+        longest = np.clip((looked_up / np.maximum(exact, 1))[..., None] - longer, 0, chance)
+        # An unrelated text meets a segment if it shares its shingles, all or all but one, and has no others there.
+        met = exact * (longest * SHARED**n).sum(axis=-1) * np.exp(-length)
+        met += tolerant * (chance * np.maximum(n, 1) * SHARED ** np.maximum(n - 1, 0)).sum(axis=-1) * np.exp(-length) * (1 + length)
+        cost = looked_up + tolerant * (1 + length) + COMPARISON * self.texts * met
+        best = np.unravel_index(np.argmin(cost), cost.shape)
         self.plans[band] = int(exact[best]), int(tolerant[best])
         return self.plans[band]
 
@@ -75,23 +96,42 @@ class Segments:
             at = np.concatenate(([0], np.searchsorted(own, edges), [len(own)]))
             salts = mix(np.arange(n, dtype=np.uint64) + np.uint64(low << 32))
             whole = sums[at[1:]] - sums[at[:-1]]
-            out.append(mix(whole + salts))
+            other = len(own) * 100 // self.percent if low == band else self.bands[band] - 1
+            looked_up = max(0, self.apart(len(own), other) + 1 - 2 * tolerant)
+            longest = np.argsort(-np.diff(at[: exact + 1]), kind="stable")[:looked_up]
+            out.append(mix(whole[longest] + salts[longest]))
             if tolerant:
+                out.append(mix(whole[exact:] + salts[exact:]))
                 segment = np.repeat(np.arange(exact, n), np.diff(at[exact:]))
                 out.append(mix(whole[segment] - mix(own[at[exact] :]) + salts[segment]))
         return np.concatenate(out)
 
 
 def parity(own: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of the hashes falls on it.
+    """At least two bits a hash, 256 or more, each telling whether an odd number of the hashes falls on it.
 
     A shingle that only one of two sets has changes one bit, so sets differ in
-    at least as many shingles as their parities differ in bits.
+    at least as many shingles as their parities differ in bits.  The two halves
+    of a parity make one of half the length when their differences are taken.
     """
-    odd = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    n = max(256, 1 << (2 * len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(n - 1)).astype(np.int64), minlength=n) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def bits_apart(one: Column, other: Column) -> Column:
+    """In how many bits two parities differ, the longer one halved to the length of the other."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    halved = lambda x, n: F.when(F.size(x) > n, F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), xor)).otherwise(x)
+    both = F.zip_with(halved(one, F.size(other)), halved(other, F.size(one)), xor)
+    return F.aggregate(both, F.lit(0), lambda total, x: total + F.coalesce(F.bit_count(x), F.lit(0)))
+
+
+def set_name(own: np.ndarray) -> int:
+    """One number for a set, the same for equal sets."""
+    return int(mix(np.array([mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64)]))[0].view(np.int64))
+
+
 def shingle_sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes."""
     for own in chunks(texts):
@@ -112,31 +152,46 @@ def similar_texts(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
     segments = Segments(percent, max(1, docs.count()))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
         for batch in batches:
             rows = []
             for own in shingle_sets(batch["text"], size):
-                if not len(own):
-                    rows.append((0, None, None, None))
-                    continue
-                set_id = int(mix(np.array([mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64)]))[0].view(np.int64))
-                if set_id in seen:  # copies in the same task send their keys once
-                    rows.append((len(own), set_id, parity(own), None))
-                    continue
+                bits = parity(own) if len(own) else None
+                short = np.bitwise_xor.reduce(bits.reshape(-1, 4)) if len(own) else None
+                rows.append((len(own), set_name(own) if len(own) else None, short, bits))
+            n, set_ids, short, bits = zip(*rows) if rows else ((), (), (), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n, "set_id": pd.array(set_ids, "Int64"), "short": short, "bits": bits})
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        waiting, count = [], 0
+
+        def ready() -> pd.DataFrame:
+            names, keys = zip(*waiting)
+            return pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "set_id": np.repeat(names, [len(k) for k in keys])})
+
+        for batch in batches:
+            for own in shingle_sets(batch["text"], size):
+                if not len(own) or (name := set_name(own)) in seen:
+                    continue  # copies in the same task send their keys once
                 if len(seen) < SEEN:
-                    seen.add(set_id)
-                rows.append((len(own), set_id, parity(own), segments.keys(own).view(np.int64)))
-            n, set_ids, bits, keys = zip(*rows) if rows else ((), (), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n, "set_id": pd.array(set_ids, "Int64"), "bits": bits, "keys": keys})
+                    seen.add(name)
+                waiting.append((name, segments.keys(own)))
+                count += len(waiting[-1][1])
+                if count >= KEYS_SENT:
+                    yield ready()
+                    waiting, count = [], 0
+        if waiting:
+            yield ready()
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, set_id long, bits array<long>, keys array<long>"
-    described = stored(docs.mapInPandas(describe, schema), "shingle-keys")
-    about = F.struct(F.col("n_shingles").alias("n"), *[F.col("bits")[i].alias(f"b{i}") for i in range(4)])
-    sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.min(about).alias("set"))
+    schema = "doc_id long, n_shingles long, set_id long, short array<long>, bits array<long>"
+    described = stored(docs.mapInPandas(describe, schema), "shingle-counts")
+    about = F.struct(F.col("n_shingles").alias("n"), *[F.col("short")[i].alias(f"b{i}") for i in range(4)], "bits")
+    sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first(about).alias("set"))
     sets = stored(sets, "shingle-sets")
 
-    buckets = described.select("set_id", F.explode("keys").alias("key")).repartition("key")
+    # Keys go straight to their buckets: there are many more of them than of anything else here.
+    buckets = docs.select("text").mapInPandas(look_up, "key long, set_id long").repartition("key")
     buckets = stored(buckets.mapInPandas(_shared_buckets, "key long, leader long, set_id long"), "shingle-buckets")
     texts = docs.join(sets.join(buckets.select("set_id").distinct(), "set_id").select(F.col("node").alias("doc_id")), "doc_id")
 
@@ -156,16 +211,18 @@ def similar_texts(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
     left, right = sets.toDF("leader", "a", "set_a"), sets.toDF("set_id", "b", "set_b")
     differ = sum(F.bit_count(F.col(f"set_a.b{i}").bitwiseXOR(F.col(f"set_b.b{i}"))) for i in range(4))
     sizes = F.col("set_a.n"), F.col("set_b.n")
-    near = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differ * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+    most = (sizes[0] + sizes[1]) * (100 - percent)
+    near = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differ * (100 + percent) <= most)
+    near &= bits_apart(F.col("set_a.bits"), F.col("set_b.bits")) * (100 + percent) <= most
     stars = buckets.where("leader != set_id").select("leader", "set_id").distinct().join(left, "leader").join(right, "set_id").where(near)
     links = stored(linked(stars.select("a", "b")), "shingle-links")
     found = stored(components(links), "shingle-components")
 
     # Buckets that hold sets of different components: compare these pairs too.
-    members = buckets.join(right, "set_id").join(found.withColumnRenamed("node", "b"), "b", "left")
-    members = members.select("key", "b", "set_b", F.coalesce("component", "b").alias("part"))
+    parts = sets.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("part"))
+    members = buckets.select("key", "set_id").distinct().join(parts, "set_id")
     mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
-    members = stored(members.join(mixed, "key").distinct(), "shingle-rest")
+    members = stored(members.join(mixed, "key").join(right, "set_id").select("key", "b", "set_b", "part"), "shingle-rest")
     others = members.toDF("key", "a", "set_a", "part_a")
     rest = members.join(others, "key").where((F.col("part_a") < F.col("part")) & near).select("a", "b").distinct()
     rest = stored(linked(rest), "shingle-links")

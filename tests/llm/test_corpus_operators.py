@@ -189,6 +189,23 @@ def test_shingle_join_finds_exactly_the_similar_texts(spark):
     assert shingle_join.similar_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("texts", [1, 10**5, 10**10, 10**16])
+def test_similar_sets_share_a_key_however_many_texts_there_are(percent, texts):
+    draw = np.random.default_rng(percent)
+    segments = shingle_join.Segments(percent, texts)
+    for _ in range(300):
+        either = int(draw.integers(1, 40) ** 2)
+        hashes = np.unique(draw.integers(0, 2**64, either, np.uint64))
+        differ = len(hashes) * (100 - percent) // 100  # the most that similar sets can have
+        of = draw.permutation(len(hashes))[:differ]
+        cut = int(draw.integers(0, differ + 1))
+        one, other = np.delete(hashes, of[:cut]), np.delete(hashes, of[cut:])
+        assert np.intersect1d(segments.keys(one), segments.keys(other)).size
+    if percent == 80:  # many texts make keys that fewer of them share worth their cost
+        assert any(tolerant for _, tolerant in segments.plans.values()) == (texts > 10**5)
+
+
 @pytest.mark.parametrize("most", [1, 7, 1000])
 def test_buckets_of_any_size_stay_connected(most):
     draw = np.random.default_rng(4)
