@@ -98,6 +98,29 @@ def test_a_common_id_takes_no_more_memory_than_its_deliveries(spark, scratch, mo
     assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect()] == [0]
 
 
+def run_within_memory(spark, scratch, parts, **options):
+    """``parts`` of (id, delivery, offset, event second, cutoff second), a micro-batch each; the query and the offsets found."""
+    at = lambda name: F.timestamp_seconds(name).alias(name)
+    for i, part in enumerate(parts):
+        rows = spark.createDataFrame(part, "event_id string, delivery int, offset long, timestamp long, cutoff long")
+        rows = rows.select("event_id", "delivery", at("offset").alias("broker_time"), F.lit(0).alias("partition"), "offset", at("timestamp"), at("cutoff"))
+        rows.coalesce(1).write.parquet(f"{scratch}/log/b{i}")
+        for name in os.listdir(f"{scratch}/log/b{i}"):
+            if name.endswith(".parquet"):
+                os.utime(f"{scratch}/log/b{i}/{name}", (1_700_000_000 + i * 10,) * 2)
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log/*")
+    found = first_within_memory(stream, F.col("delivery"), **options)
+    query = run_available_now(found.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck"))
+    return query, sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect())
+
+
+def test_bounded_memory_handles_many_ids_in_one_call(spark, scratch):
+    rows = [(f"id{i % 300}", 0, i, 1_700_000_000 + i, None) for i in range(600)]
+    query, found = run_within_memory(spark, scratch, [rows], groups=4)
+    assert found == list(range(300))
+    assert max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress) == 4
+
+
 def test_bronze_replay_lands_each_position_once(spark, scratch):
     rows = [(payload("x", 1), 0, 1, 1), (payload("x", 1), 0, 1, 1), (payload("y", 2), 1, 5, 2)]
     messages(spark, rows).write.parquet(f"{scratch}/log")
