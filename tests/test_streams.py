@@ -121,6 +121,14 @@ def test_bounded_memory_handles_many_ids_in_one_call(spark, scratch):
     assert max(sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress) == 4
 
 
+def test_bounded_memory_does_not_depend_on_where_micro_batches_begin(spark, scratch):
+    """A delivery may span several micro-batches: only its own cutoff decides what is late and what is forgotten."""
+    t = 1_700_000_000
+    rows = [("a", 0, 0, t + 9000, None), ("b", 0, 1, t, None), ("c", 0, 2, t - 9000, None), ("b", 0, 3, t + 5, None), ("b", 1, 4, t + 700, t + 600), ("a", 1, 5, t + 8000, t + 600)]
+    _, found = run_within_memory(spark, scratch, [[row] for row in rows])
+    assert found == [0, 1, 2, 4]
+
+
 def test_bronze_replay_lands_each_position_once(spark, scratch):
     rows = [(payload("x", 1), 0, 1, 1), (payload("x", 1), 0, 1, 1), (payload("y", 2), 1, 5, 2)]
     messages(spark, rows).write.parquet(f"{scratch}/log")
