@@ -75,3 +75,16 @@ def test_compaction_keeps_every_row(spark, scratch):
         append(silver(spark, [(f"id{i}", D1, "click"), (f"id{i}", D2, "view")]), src, partition_by=("event_date",))
     out = compact(spark, src, f"{scratch}/out", "event_date", SILVER)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, read_table(spark, src, SILVER).collect()))
+
+
+def test_a_table_of_many_folders_is_listed_by_few_tasks(spark, scratch):
+    spark.range(100).selectExpr("id", "id as part").coalesce(1).write.partitionBy("part").parquet(f"{scratch}/table")
+    spark.sparkContext.setJobGroup("many-folders", "listing")
+    try:
+        rows = read_table(spark, f"{scratch}/table")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("many-folders") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+    assert rows.count() == 100
