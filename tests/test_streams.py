@@ -14,6 +14,7 @@ from event_tiers.streaming import dedup
 from event_tiers.streaming.bronze import bronze_writer, reached
 from event_tiers.streaming.dedup import first_within_memory
 from event_tiers.streaming.gold import gold_writer, serve_gold
+from event_tiers.streaming import runner
 from event_tiers.streaming.runner import run_available_now
 from event_tiers.streaming.silver import dedup_writer, silver_writer
 from tests.helpers import messages, payload
@@ -234,3 +235,21 @@ def test_single_hop_with_a_numeric_id_schema(spark, scratch):
     run_available_now(writer)
     ids = sorted((r["event_id"] is None, r["event_id"]) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert ids == [(False, 101), (True, None)]
+
+
+def test_state_is_split_by_the_size_of_the_input(spark, scratch, monkeypatch):
+    name = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(name), spark.sparkContext.defaultParallelism
+    spark.range(100).selectExpr("id % 10 as id").write.parquet(f"{scratch}/log")
+    found = spark.readStream.schema("id long").parquet(f"{scratch}/log").dropDuplicates(["id"])
+    writer = found.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+    spark.conf.set(name, "37")
+    try:
+        query = run_available_now(writer, source=f"{scratch}/log")
+        assert spark.conf.get(name) == "37"
+    finally:
+        spark.conf.set(name, before)
+    assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {cores}
+    assert spark.read.parquet(f"{scratch}/out").count() == 10
+    monkeypatch.setattr(runner, "stored_bytes", lambda spark, path: 1000 * runner.STATE_BYTES + 1)
+    assert runner.state_partitions(spark, f"{scratch}/log") == 1001
