@@ -24,6 +24,7 @@ from event_tiers.llm import (
     shingle_join,
     url_rules,
 )
+from event_tiers.llm.storage import stored
 
 DOCS = "doc_id long, text string, size int, shard string, path string"
 
@@ -323,3 +324,17 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     kept = {r.doc_id: r for r in docs.collect()}
     assert set(kept) == set(range(20))
     assert all(hashlib.sha256(kept[i].text.encode()).digest() == hashlib.sha256(t.encode()).digest() for i, t in enumerate(clean))
+
+
+def test_workers_get_few_texts_at_once(spark):
+    """However many rows a task has, a worker holds no more than a thousand whole texts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = lambda batches: (pd.DataFrame({"n": [len(batch)]}) for batch in batches)
+    try:
+        for given, most in (("10000", 1000), ("0", 1000), ("300", 300)):
+            spark.conf.set(name, given)
+            found = stored(spark.range(2500).coalesce(1).mapInPandas(sizes, "n long"), "batch-sizes").collect()
+            assert max(r["n"] for r in found) == most and sum(r["n"] for r in found) == 2500
+    finally:
+        spark.conf.set(name, before)
