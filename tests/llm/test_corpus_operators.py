@@ -190,6 +190,30 @@ def test_shingle_join_finds_exactly_the_similar_texts(spark):
     assert shingle_join.similar_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    draw = random.Random(6)
+    base, texts = prose(1, 200, 5000).split(), []
+    for i in range(300):
+        changed = list(base)
+        for at in draw.sample(range(200), 1 if i % 5 == 0 else 3):  # most texts are similar to one in five only
+            changed[at] = f"new{i}"
+        texts.append(" ".join(changed))
+    links = []
+
+    def kept(df, name):
+        out = stored(df, name)
+        if name == "shingle-links":
+            links.append(out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "stored", kept)
+    found = shingle_join.similar_texts(documents(spark, texts), size=5, percent=80).collect()
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    linked = [[j for j, b in enumerate(sets) if i != j and 100 * len(a & b) >= 80 * len(a | b)] for i, a in enumerate(sets)]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(grouped(range(len(texts)), linked).values()))
+    assert sum(links) < sum(map(len, linked)) / 10, (links, sum(map(len, linked)))
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 @pytest.mark.parametrize("texts", [1, 10**5, 10**10, 10**16])
 def test_similar_sets_share_a_key_however_many_texts_there_are(percent, texts):
@@ -268,6 +292,25 @@ def test_a_passage_in_many_documents_is_not_compared_copy_by_copy(spark, monkeyp
     assert all(r.n_spans == 1 and len(passage) <= r.n_removed < len(passage) + 12 for r in rows)
 
 
+def test_repeated_runs_of_fifty_words_are_removed(spark):
+    draw = np.random.default_rng(8)
+    passage = prose(99, 60, 5000).upper().split()
+    texts = list(ODD)
+    for i, n in enumerate([48, 49, 50, 51, 55, 60]):  # short words too: 50 of them are fewer than 400 bytes
+        words = prose(i, 80, 5000).split() + passage[:n] + prose(i + 50, 70, 5000).split()
+        texts += ["".join(w + str(draw.choice([" ", "\n", " \t"])) for w in words), "é " + " ".join(words[60:140]).lower()]
+    words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    runs = [[tuple(x.lower() for x in w[i : i + 50]) for i in range(len(w) - 49)] for w in words]
+    seen = Counter(r for own in runs for r in own)
+    found = {r.doc_id: r.kept for r in repeats.remove_repeated_words(documents(spark, texts)).collect()}
+    for i, own in enumerate(runs):
+        gone = {j + k for j, r in enumerate(own) if seen[r] > 1 for k in range(50)}
+        assert (i in found) == bool(gone), i
+        if gone:
+            assert found[i].split() == [w for j, w in enumerate(words[i]) if j not in gone], i
+    assert repeats.remove_repeated_words(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(2)
     points = [p + 0.25 * draw.normal(size=16) for p in draw.normal(size=(30, 16)) for _ in range(12)]
