@@ -302,13 +302,20 @@ def test_repeated_runs_of_fifty_words_are_removed(spark):
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     runs = [[tuple(x.lower() for x in w[i : i + 50]) for i in range(len(w) - 49)] for w in words]
     seen = Counter(r for own in runs for r in own)
-    found = {r.doc_id: r.kept for r in repeats.remove_repeated_words(documents(spark, texts)).collect()}
+    found = {r.doc_id: r.kept for r in repeats.without_spans(repeats.repeated_words(documents(spark, texts))).collect()}
     for i, own in enumerate(runs):
         gone = {j + k for j, r in enumerate(own) if seen[r] > 1 for k in range(50)}
         assert (i in found) == bool(gone), i
         if gone:
-            assert found[i].split() == [w for j, w in enumerate(words[i]) if j not in gone], i
-    assert repeats.remove_repeated_words(documents(spark, texts).limit(0)).count() == 0
+            assert found[i].decode().split() == [w for j, w in enumerate(words[i]) if j not in gone], i
+    assert repeats.remove_passages(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_repeated_passages_of_few_long_words_are_removed_too(spark):
+    passages = [prose(99, 40, 10**15), "".join(chr(0x4E00 + ord(c)) for c in prose(98, 60))]  # the second without spaces
+    texts = [prose(i, 90) + f"\n{i}" + passages[i % 2] + f"{i}\n" + prose(i + 50, 90) for i in range(4)]
+    rows = repeats.remove_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: r.kept.decode() for r in rows} == {i: t.replace(passages[i % 2], "") for i, t in enumerate(texts)}
 
 
 def test_vector_links(spark):
