@@ -32,13 +32,13 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, their texts without long passages that occur elsewhere; halves of cut characters go too."""
+    """All documents, their texts without passages of 50 words or 400 bytes that occur elsewhere; halves of cut characters go too."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "kept": [x.decode("utf-8", "ignore") for x in batch["kept"]]})
 
-    cut = repeats.remove_repeats(docs).select("doc_id", "kept").distinct().mapInPandas(read, "doc_id long, kept string")
+    cut = repeats.remove_passages(docs).select("doc_id", "kept").distinct().mapInPandas(read, "doc_id long, kept string")
     cut = cut.select(F.col("doc_id"), F.struct("kept").alias("cut"))
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cut, "doc_id", "left")
     changed = {"text": F.col("cut.kept"), "n_chars": F.length("cut.kept")}

@@ -318,6 +318,18 @@ def test_repeated_passages_of_few_long_words_are_removed_too(spark):
     assert {r.doc_id: r.kept.decode() for r in rows} == {i: t.replace(passages[i % 2], "") for i, t in enumerate(texts)}
 
 
+def test_pipeline_removes_a_repeated_passage_of_fifty_short_words(spark):
+    import corpus_pipeline
+
+    passage = prose(99, 52, 90)
+    texts = [prose(i, 90, 5000) + " " + passage + " " + prose(i + 50, 90, 5000) for i in range(3)]
+    assert len(passage) < 400
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    rows = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t.replace(passage + " ", "") for i, t in enumerate(texts)}
+    assert all(r.n_chars == len(r.text) for r in rows)
+
+
 def test_vector_links(spark):
     draw = np.random.default_rng(2)
     points = [p + 0.25 * draw.normal(size=16) for p in draw.normal(size=(30, 16)) for _ in range(12)]
