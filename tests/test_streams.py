@@ -253,3 +253,16 @@ def test_state_is_split_by_the_size_of_the_input(spark, scratch, monkeypatch):
     assert spark.read.parquet(f"{scratch}/out").count() == 10
     monkeypatch.setattr(runner, "stored_bytes", lambda spark, path: 1000 * runner.STATE_BYTES + 1)
     assert runner.state_partitions(spark, f"{scratch}/log") == 1001
+
+
+def test_silver_stream_writes_one_file_a_date(spark, scratch):
+    """Whatever the number of state partitions, also when the events are merged into a table that exists."""
+    day = 24 * 60
+    for part in range(2):
+        rows = [(payload(f"{part}-{i}", day * (i % 3)), 0, 100 * part + i, i) for i in range(60)]
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema(ENVELOPE).parquet(f"{scratch}/log")
+        run_available_now(silver_writer(spark, stream, f"{scratch}/silver", f"{scratch}/ck", delay="10 days"))
+        files = [name for _, _, names in os.walk(f"{scratch}/silver") for name in names if name.endswith(".parquet")]
+        assert len(files) == 3 * (part + 1)
+    assert read_table(spark, f"{scratch}/silver", SILVER).count() == 120
